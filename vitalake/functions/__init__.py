@@ -1 +1,9 @@
 """Column functions: text normalisation, accent folding and JSON validation."""
+
+from pyspark import cloudpickle
+
+from vitalake.functions import worker
+
+# Ship the task-side helpers by value, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(worker)

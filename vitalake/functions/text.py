@@ -8,7 +8,6 @@ UDF that computes each distinct value of a batch once.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -16,8 +15,6 @@ from pyspark.sql.types import ArrayType, StringType
 
 from vitalake.functions import worker
 
-cloudpickle.register_pickle_by_value(worker)
-
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"

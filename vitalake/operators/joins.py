@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
+
+    Larger inputs are left to a shuffle join (and to adaptive execution,
+    which can still broadcast them once their real size is known).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
