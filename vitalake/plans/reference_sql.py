@@ -364,3 +364,21 @@ per AS (
 SELECT dia, estado, atenciones,
   CAST(atenciones AS DOUBLE) / sum(atenciones) OVER (PARTITION BY dia) AS participacion
 FROM per"""
+
+# Final results of the streaming jobs, once the whole input has arrived.
+
+STREAMED_DAILY_KPIS = V + f"""
+SELECT fecha_proceso, canal_ingreso, estado, count(id_atencion) AS total_atenciones,
+  {_money('valor_facturado')} AS total_facturado
+FROM staging GROUP BY ALL"""
+
+HOURLY_EVENT_WINDOWS = E + """
+SELECT date_trunc('hour', "timestamp") AS inicio, tipo_evento, count(*) AS eventos
+FROM clean_events WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+STREAM_QUALITY_COUNTERS = V + """
+SELECT (SELECT count(*) FROM atenciones) - (SELECT count(*) FROM clean_visits) AS duplicados,
+  (SELECT count(*) FROM clean_visits WHERE diagnostico IN ('ERROR_JSON', 'ERROR_VALIDATION'))
+    AS criticos,
+  (SELECT count(*) FROM visits_annotated
+   WHERE documento_raw IS NOT NULL AND documento_raw <> documento_cliente) AS documentos"""
