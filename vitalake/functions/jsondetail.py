@@ -32,29 +32,42 @@ def wrap_detail(raw: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_MARKER}"]')))
 
 
-def _field_ok(elem: Column, field: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(elem, f"$.{field}", "variant"))
+def _kind(wrapped: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(wrapped, path, "variant"))
+
+
+def detail_kinds(wrapped: Column) -> Column:
+    """Variant types of the parts the rules look at, computed once per row."""
+    return F.struct(
+        _kind(wrapped, "$").alias("whole"),
+        _kind(wrapped, "$[0]").alias("first"),
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER)).alias("marker"),
+        _kind(wrapped, "$[2]").alias("third"),
+        _kind(wrapped, "$[0].diagnostico").alias("diagnostico"),
+        _kind(wrapped, "$[0].medico").alias("medico"),
+    )
+
+
+def _field_ok(kind: Column) -> Column:
     return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def detail_status(raw: Column, wrapped: Column) -> Column:
+def detail_status(raw: Column, kinds: Column) -> Column:
     """'empty', 'ok', ERROR_VALIDATION or ERROR_JSON for a raw detail cell.
 
-    ``wrapped`` is ``wrap_detail(raw)``, computed once by the caller.  Requires
+    ``kinds`` is ``detail_kinds(wrap_detail(raw))``.  Requires
     ``spark.sql.variant.allowDuplicateKeys=true`` so the last repeated key wins.
     """
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.try_element_at(items, F.lit(1))
     well_formed = (
-        items.isNotNull()
-        & (F.size(items) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
-        & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+        kinds["whole"].startswith("ARRAY")
+        & kinds["third"].isNull()
+        & F.coalesce(kinds["marker"], F.lit(False))
+        & F.coalesce(kinds["first"].startswith("OBJECT"), F.lit(False))
     )
     return (
         F.when(raw.isNull() | (ustrip(raw) == ""), F.lit("empty"))
         .when(~F.coalesce(well_formed, F.lit(False)), F.lit(ERROR_JSON))
-        .when(_field_ok(first, "diagnostico") & _field_ok(first, "medico"), F.lit("ok"))
+        .when(_field_ok(kinds["diagnostico"]) & _field_ok(kinds["medico"]), F.lit("ok"))
         .otherwise(F.lit(ERROR_VALIDATION))
     )
 

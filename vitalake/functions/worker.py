@@ -55,7 +55,7 @@ def fold_token_series(values: pd.Series, form: str) -> pd.Series:
 
 
 def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
-              exclude_self: bool, chunk: int = 64) -> pd.DataFrame:
+              exclude_self: bool, chunk: int = 256) -> pd.DataFrame:
     """Exact k nearest candidates of each query within one block pair.
 
     Distances are sums of squared differences computed in float64.  Ties go
@@ -71,35 +71,34 @@ def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
     cid = candidates["cid"].to_numpy(dtype=np.int64)
     qv = np.stack(queries["qvec"].to_numpy()).astype(np.float64)
     cv = np.stack(candidates["cvec"].to_numpy()).astype(np.float64)
-    # Sort candidates by id once, so a stable sort on distance breaks ties
-    # by the smaller id.
-    order = np.argsort(cid, kind="stable")
-    cid = cid[order]
-    cv = cv[order]
     out_q, out_c, out_d = [], [], []
+    cc = np.einsum("ij,ij->i", cv, cv)
     for start in range(0, len(qid), chunk):
         q = qv[start:start + chunk]
-        diff = q[:, None, :] - cv[None, :, :]
-        dist = np.einsum("ijk,ijk->ij", diff, diff)
         ids = qid[start:start + chunk]
+        qq = np.einsum("ij,ij->i", q, q)
+        # Expanded distances give a shortlist fast; every shortlisted
+        # candidate is then scored exactly as a sum of squared differences.
+        approx = qq[:, None] + cc[None, :] - 2.0 * (q @ cv.T)
         if exclude_self:
-            dist = np.where(ids[:, None] == cid[None, :], np.inf, dist)
-        take = min(k, dist.shape[1])
-        if take < dist.shape[1]:
-            # Keep every candidate that ties with the k-th distance, then
-            # resolve ties by id with a stable sort.
-            kth = np.partition(dist, take - 1, axis=1)[:, take - 1:take]
-            keep = dist <= kth
+            approx = np.where(ids[:, None] == cid[None, :], np.inf, approx)
+        take = min(k, approx.shape[1])
+        if take < approx.shape[1]:
+            kth = np.partition(approx, take - 1, axis=1)[:, take - 1:take]
+            slack = 1e-9 * (qq[:, None] + cc.max()) + 1e-12
+            keep = approx <= kth + slack
         else:
-            keep = np.ones_like(dist, dtype=bool)
-        for row in range(dist.shape[0]):
-            cols = np.nonzero(keep[row] & np.isfinite(dist[row]))[0]
+            keep = np.ones_like(approx, dtype=bool)
+        for row in range(q.shape[0]):
+            cols = np.nonzero(keep[row] & np.isfinite(approx[row]))[0]
             if cols.size == 0:
                 continue
-            best = cols[np.argsort(dist[row, cols], kind="stable")][:take]
+            diff = cv[cols] - q[row]
+            exact = np.einsum("ij,ij->i", diff, diff)
+            best = np.lexsort((cid[cols], exact))[:take]
             out_q.append(np.full(best.size, ids[row], dtype=np.int64))
-            out_c.append(cid[best])
-            out_d.append(dist[row, best])
+            out_c.append(cid[cols][best])
+            out_d.append(exact[best])
     if not out_q:
         return empty
     return pd.DataFrame({"qid": np.concatenate(out_q),

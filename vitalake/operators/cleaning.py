@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions.jsondetail import (ERROR_JSON, ERROR_VALIDATION, detail_field,
-                                           detail_status, wrap_detail)
+                                           detail_kinds, detail_status, wrap_detail)
 from vitalake.functions.text import canonical_city, digits_only, ustrip
 
 UNKNOWN_STATUS = "DESCONOCIDO"
@@ -62,7 +62,8 @@ def annotate_visits(raw: DataFrame) -> DataFrame:
                         parse_timestamp_strict(F.col("fecha_atencion"), "fecha_atencion"))
     df = latest_per_key(df, "id_atencion", "fecha_atencion")
     df = df.withColumn("_detail", wrap_detail(F.col("json_detalle")))
-    df = df.withColumn("_detail_status", detail_status(F.col("json_detalle"), F.col("_detail")))
+    df = df.withColumn("_kinds", detail_kinds(F.col("_detail")))
+    df = df.withColumn("_detail_status", detail_status(F.col("json_detalle"), F.col("_kinds")))
     passthrough = [c for c in raw.columns if c not in ("json_detalle",) and not c.startswith("_")]
     cleaned = {
         "documento_cliente": digits_only(F.col("documento_cliente")),
