@@ -103,7 +103,7 @@ def _record_finished(spark: SparkSession, out: Outputs, dates: list[dt.date]) ->
 def kpi_backfill(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                  start: dt.date = dt.date(2024, 11, 1), end: dt.date = dt.date(2025, 5, 30),
                  loaded_at: dt.datetime = DEFAULT_LOADED_AT,
-                 dates_per_commit: int = 31) -> DataFrame:
+                 dates_per_commit: int = 62) -> DataFrame:
     """Run the daily upsert for every date of [start, end], resumable.
 
     Dates are taken in order in groups of ``dates_per_commit``; each group is
