@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalake.llm import near_duplicates
+from vitalake.llm import near_duplicates, repeated_bytes
 from vitalake.sources.tables import table_path
 
 
@@ -16,3 +17,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, source_dir, "documents"),
                                                  shingle_words=3, max_bits=3)
+
+
+def repeated_byte_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing 50-byte repeats leaves of every document."""
+    kept = repeated_bytes.strip_repeated_bytes(_table(spark, source_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
