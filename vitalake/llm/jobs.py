@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import near_duplicates, repeated_bytes
+from vitalake.llm import near_duplicates, repeated_bytes, repeated_words
 from vitalake.sources.tables import table_path
 
 
@@ -23,3 +23,9 @@ def repeated_byte_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What removing 50-byte repeats leaves of every document."""
     kept = repeated_bytes.strip_repeated_bytes(_table(spark, source_dir, "documents"), window=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing 50-word repeats leaves of every document."""
+    kept = repeated_words.strip_repeated_words(_table(spark, source_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

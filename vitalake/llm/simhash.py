@@ -48,14 +48,7 @@ def text_fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
     digest = xxhash.xxh64_digest
     for _, _, data, offsets in textkit.chunks(column):
         starts, ends, first = textkit.split_words(data, offsets)
-        lengths = ends - starts
-        at = np.concatenate(([0], np.cumsum(lengths + 1)))
-        blanks = np.full(at[-1], 32, np.uint8)
-        keep = np.ones(at[-1], bool)
-        keep[at[1:] - 1] = False
-        inside = ~textkit.IS_SPACE[data]
-        blanks[keep] = textkit.lower_ascii(data[inside])
-        joined = blanks.tobytes()
+        joined, at = textkit.joined_words(textkit.lower_ascii(data), starts, ends)
         n_words = np.diff(first)
         n_shingles = np.where(n_words > 0, np.maximum(1, n_words - shingle_words + 1), 0)
         begin = np.concatenate(([0], np.cumsum(n_shingles)))

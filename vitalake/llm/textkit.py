@@ -71,6 +71,19 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return first, last, np.searchsorted(first, offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The given words, each followed by one blank, and where each begins."""
+    at = np.concatenate(([0], np.cumsum(ends - starts + 1)))
+    marks = np.zeros(len(data) + 1, np.int8)
+    marks[starts] += 1
+    marks[ends] -= 1
+    out = np.full(at[-1], 32, np.uint8)
+    letters = np.ones(at[-1], bool)
+    letters[at[1:] - 1] = False
+    out[letters] = data[np.cumsum(marks[:-1]).astype(bool)]
+    return out.tobytes(), at
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = values ^ (values >> np.uint64(32))
@@ -100,11 +113,23 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal contents hash alike in any chunk."""
-    up, down = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters()[data] * up[:len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts])
+    """A 64-bit hash of each byte range; equal contents hash alike in any chunk.
+
+    The ranges are words in the order of the text.  They are taken in blocks,
+    so the tables stay small also for a very long text.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        base = int(starts[at])
+        end = max(at + 1, int(np.searchsorted(starts, base + CHUNK_BYTES)))
+        part = data[base:int(ends[end - 1])]
+        up, down = _power_tables(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_letters()[part] * up[:len(part)], out=total[1:])
+        out[at:end] = (total[ends[at:end] - base] - total[starts[at:end] - base]) * down[starts[at:end] - base]
+        at = end
+    return mixed(out)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
