@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import near_duplicates, repeated_bytes, repeated_words
+from vitalake.llm import near_duplicates, packing, quality_rules, repeated_bytes, repeated_words
 from vitalake.sources.tables import table_path
 
 
@@ -29,3 +29,19 @@ def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What removing 50-word repeats leaves of every document."""
     kept = repeated_words.strip_repeated_words(_table(spark, source_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids of the documents labelled as good."""
+    return _table(spark, source_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents"),
+                                       trusted_documents(spark, source_dir)).drop("lang", "source", "n_chars")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training sequence and the place in it of every piece of every document."""
+    return packing.pack_documents(_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm import textkit
+from vitalake.llm.frames import packed_row, row_schema
 from vitalake.llm.run_index import RunIndex
 from vitalake.llm.window_routing import byte_symbols, covered, repeated_windows
 
@@ -94,13 +95,11 @@ def strip_repeated_bytes(docs: DataFrame, window: int = 50, characters: bool = F
     not affect each other.  With ``characters``, bytes of a character go only
     together, so that ``kept`` stays valid UTF-8.
     """
-    others = [c for c in docs.columns if c not in (*RESULTS, text_col)]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(id_col).cast("long").alias("id"),
+    rows = docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     found = repeated_windows(rows.where("id is not null").select("id", "version", "text"),
                              byte_symbols, window, _match(window))
     joined = rows.join(found, ["id", "version"], "left").select("row", "text", "ranges")
-    row_type = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(
         lambda batches: _strip(batches, window, characters),
-        f"row {row_type}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint").select("row.*", *RESULTS)
+        row_schema(joined, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")).select("row.*", *RESULTS)

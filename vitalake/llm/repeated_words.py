@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm import textkit
+from vitalake.llm.frames import packed_row, row_schema
 from vitalake.llm.window_routing import covered, repeated_windows, word_symbols
 
 RESULTS = ("kept", "n_words", "n_removed")
@@ -131,12 +132,10 @@ def strip_repeated_words(docs: DataFrame, window: int = 50, id_col: str = "doc_i
     as it is and makes no other row lose words; rows with the same id do not
     affect each other.
     """
-    others = [c for c in docs.columns if c not in (*RESULTS, text_col)]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(id_col).cast("long").alias("id"),
+    rows = docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     found = repeated_windows(rows.where("id is not null").select("id", "version", "text"),
                              word_symbols, window, _match(window))
     joined = rows.join(found, ["id", "version"], "left").select("row", "text", "ranges")
-    row_type = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(lambda batches: _strip(batches, window),
-                             f"row {row_type}, kept string, n_words bigint, n_removed bigint").select("row.*", *RESULTS)
+                             row_schema(joined, "kept string, n_words bigint, n_removed bigint")).select("row.*", *RESULTS)
