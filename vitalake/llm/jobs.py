@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import near_duplicates, packing, quality_rules, repeated_bytes, repeated_words
+from vitalake.llm import (decontamination, near_duplicates, packing, quality_rules, repeated_bytes,
+                          repeated_words)
 from vitalake.sources.tables import table_path
 
 
@@ -45,3 +46,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
     return packing.pack_documents(_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item."""
+    return decontamination.benchmark_passages(_table(spark, source_dir, "documents"),
+                                              _table(spark, source_dir, "benchmark"))
