@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import (decontamination, near_duplicates, packing, quality_rules, repeated_bytes,
+from vitalake.llm import (decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes,
                           repeated_words)
 from vitalake.sources.tables import table_path
 
@@ -22,13 +22,15 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_byte_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What removing 50-byte repeats leaves of every document."""
-    kept = repeated_bytes.strip_repeated_bytes(_table(spark, source_dir, "documents"), window=50)
+    kept = repeated_bytes.strip_repeated_bytes(
+        _table(spark, source_dir, "documents").select("doc_id", "text"), window=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What removing 50-word repeats leaves of every document."""
-    kept = repeated_words.strip_repeated_words(_table(spark, source_dir, "documents"), window=50)
+    kept = repeated_words.strip_repeated_words(
+        _table(spark, source_dir, "documents").select("doc_id", "text"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -52,3 +54,16 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every passage of a document that repeats a benchmark item."""
     return decontamination.benchmark_passages(_table(spark, source_dir, "documents"),
                                               _table(spark, source_dir, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned quality score of every document; one fold of five is never learned from."""
+    labels = _table(spark, source_dir, "labels").where(_fold(5) != 0).select("doc_id", "quality")
+    scored = quality_classifier.quality_scores(_table(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
