@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import (decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes,
-                          repeated_words)
+from vitalake.llm import (decontamination, language_id, near_duplicates, packing, quality_classifier,
+                          quality_rules, repeated_bytes, repeated_words)
 from vitalake.sources.tables import table_path
 
 
@@ -67,3 +67,10 @@ def quality_scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = quality_classifier.quality_scores(_table(spark, source_dir, "documents"), labels)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; one fold of three is never learned from."""
+    docs = _table(spark, source_dir, "documents")
+    found = language_id.detect_languages(docs, docs.where(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")

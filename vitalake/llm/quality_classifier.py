@@ -26,7 +26,7 @@ SEED = 7
 SCORE_STEPS = 2_000
 
 STATISTICS = ("words", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "digits",
-              "punctuation", "marks_in_row", "long_words")
+              "punctuation", "marks_in_row", "long_words", "doubled_words")
 
 _kind = np.zeros((4, 256), bool)
 _kind[0, 65:91] = True
@@ -42,12 +42,14 @@ def _shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     pairs = marks & np.concatenate((marks[1:], [False]))
     starts, ends, first = textkit.split_words(data, offsets)
     long = np.diff(np.concatenate(([0], np.cumsum(ends - starts > 20)))[first])
+    hashes = textkit.range_hashes(data, starts, ends)
+    doubled = np.diff(np.concatenate(([0], np.cumsum(np.concatenate(([False], hashes[1:] == hashes[:-1]))[:len(hashes)])))[first])
     words, letters = np.maximum(counts["n_words"], 1), np.maximum(counts["word_chars"], 1)
     lines = total(data == 10) + 1
     return np.stack([np.log1p(counts["n_words"]) / 5, np.minimum(counts["word_chars"] / words, 40) / 10,
                      counts["n_symbols"] / letters, counts["n_dup_lines"] / lines, counts["n_repeat_words"] / words,
                      total(capitals) / letters, total(digits) / letters, total(marks) / letters,
-                     total(pairs) / letters, long / words], axis=1)
+                     total(pairs) / letters, long / words, doubled / words], axis=1)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +71,9 @@ class Model:
     calibrated: np.ndarray
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
-        waves = np.cos(((statistics - self.mean) / self.scale) @ self.directions + self.phases)
+        # Held within a few deviations, so that no document lies beyond the reach of the kernel.
+        near = np.clip((statistics - self.mean) / self.scale, -3, 3)
+        waves = np.cos(near @ self.directions + self.phases)
         return np.concatenate((waves * np.sqrt(2 / N_FEATURES), np.ones((len(statistics), 1))), axis=1)
 
     def ridge(self, statistics: np.ndarray) -> np.ndarray:
