@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import (decontamination, language_id, near_duplicates, packing, quality_classifier,
+from vitalake.llm import (decontamination, html_text, language_id, near_duplicates, packing, quality_classifier,
                           quality_rules, repeated_bytes, repeated_words)
 from vitalake.sources.tables import table_path
 
@@ -74,3 +74,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     found = language_id.detect_languages(docs, docs.where(_fold(3) != 1))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(_table(spark, source_dir, "pages"))
