@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitalake.llm import textkit
 from vitalake.llm.frames import packed_row, row_schema
 from vitalake.llm.run_index import RunIndex
-from vitalake.llm.window_routing import byte_symbols, covered, repeated_windows
+from vitalake.llm.window_routing import byte_symbols, covered, repeated_windows, text_versions
 
 RESULTS = ("kept", "n_bytes", "n_removed", "n_spans")
 
@@ -95,8 +95,8 @@ def strip_repeated_bytes(docs: DataFrame, window: int = 50, characters: bool = F
     not affect each other.  With ``characters``, bytes of a character go only
     together, so that ``kept`` stays valid UTF-8.
     """
-    rows = docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
+    rows = text_versions(docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
+                       F.col(text_col).alias("text")))
     found = repeated_windows(rows.where("id is not null").select("id", "version", "text"),
                              byte_symbols, window, _match(window))
     joined = rows.join(found, ["id", "version"], "left").select("row", "text", "ranges")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm import textkit
 from vitalake.llm.frames import packed_row, row_schema
-from vitalake.llm.window_routing import covered, repeated_windows, word_symbols
+from vitalake.llm.window_routing import covered, repeated_windows, text_versions, word_symbols
 
 RESULTS = ("kept", "n_words", "n_removed")
 
@@ -132,8 +132,8 @@ def strip_repeated_words(docs: DataFrame, window: int = 50, id_col: str = "doc_i
     as it is and makes no other row lose words; rows with the same id do not
     affect each other.
     """
-    rows = docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
+    rows = text_versions(docs.select(packed_row(docs, (*RESULTS, text_col)), F.col(id_col).cast("long").alias("id"),
+                       F.col(text_col).alias("text")))
     found = repeated_windows(rows.where("id is not null").select("id", "version", "text"),
                              word_symbols, window, _match(window))
     joined = rows.join(found, ["id", "version"], "left").select("row", "text", "ranges")

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+# Arrays of eight bytes a letter over one chunk should fit the processor's cache.
+CHUNK_BYTES = 1 << 18
 
 # White space between words: blank and the control characters 9 to 13.
 IS_SPACE = np.zeros(256, bool)

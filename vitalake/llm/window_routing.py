@@ -27,7 +27,7 @@ from vitalake.llm import textkit
 from vitalake.llm.textkit import mixed
 
 GRAM = 8
-SCAN_STEP = 1 << 20
+SCAN_STEP = 1 << 18
 # Segment text is about 3.3 times the corpus; a bin of this size needs some
 # hundred megabytes in a task.
 BIN_BYTES = 16 << 20
@@ -126,27 +126,39 @@ def least_and_most(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.minimum.reduceat(ids[order], begin)[group], np.maximum.reduceat(ids[order], begin)[group]
 
 
-# One segment as it travels: document id and version, position of its first
-# window, number of windows, offset of the anchor, bytes of text.
-_FIELDS = ("<i8", "<i8", "<i4", "<u1", "<u1", "<u4")
+# One segment as it travels: whether it begins another document than the one
+# before, position of its first window, number of windows, offset of the
+# anchor, bytes of text beyond one for each window.
+_FIELDS = ("<u1", "<i4", "<u1", "<u1", "<u4")
 
 
-def _packed(columns: list[np.ndarray], text: bytes) -> bytes:
-    """Columns by byte plane, then the text; planes of similar bytes compress well."""
-    planes = [np.ascontiguousarray(c.astype(t)).view(np.uint8).reshape(len(c), -1).T.tobytes()
-              for c, t in zip(columns, _FIELDS)]
-    size = np.array([len(columns[0])], "<i8").tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(size + b"".join(planes) + text)
+def _planes(column: np.ndarray, kind: str) -> bytes:
+    """A column by byte plane; planes of similar bytes compress well."""
+    return np.ascontiguousarray(column.astype(kind)).view(np.uint8).reshape(len(column), -1).T.tobytes()
+
+
+def _packed(rows: np.ndarray, ids: np.ndarray, versions: np.ndarray, start: np.ndarray, count: np.ndarray,
+            offset: np.ndarray, size: np.ndarray, text: bytes) -> bytes:
+    """Segments in the order of their rows, with each document named once."""
+    new = np.concatenate(([True], np.diff(rows) != 0))
+    parts = [np.array([len(rows), new.sum()], "<i8").tobytes(), _planes(ids[new], "<i8"), _planes(versions[new], "<i8"),
+             *map(_planes, (new, start, count, offset, size - count), _FIELDS), text]
+    return zstandard.ZstdCompressor(level=3).compress(b"".join(parts))
 
 
 def _unpacked(blob: bytes) -> tuple[list[np.ndarray], bytes]:
+    """Ids, versions, starts, counts, anchor offsets and text sizes, and the text."""
     data = zstandard.ZstdDecompressor().decompress(blob)
-    size, at, columns = int(np.frombuffer(data, "<i8", 1)[0]), 8, []
-    for kind in map(np.dtype, _FIELDS):
-        planes = np.frombuffer(data, np.uint8, size * kind.itemsize, at).reshape(kind.itemsize, size)
+    size, documents = np.frombuffer(data, "<i8", 2).tolist()
+    at, columns = 16, []
+    for n, kind in ((documents, "<i8"), (documents, "<i8"), *((size, k) for k in _FIELDS)):
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n)
         columns.append(np.ascontiguousarray(planes.T).view(kind).ravel())
-        at += size * kind.itemsize
-    return columns, data[at:]
+        at += n * width
+    ids, versions, new, start, count, offset, extra = columns
+    document = np.cumsum(new, dtype=np.int64) - 1
+    return [ids[document], versions[document], start, count, offset, extra.astype(np.int64) + count], data[at:]
 
 
 def _by_document(ids: np.ndarray, versions: np.ndarray, start: np.ndarray,
@@ -160,7 +172,7 @@ def _by_document(ids: np.ndarray, versions: np.ndarray, start: np.ndarray,
     heads = np.flatnonzero(new)
     ranges = np.empty(len(heads), RANGES)
     ranges["start"] = start[heads]
-    ranges["count"] = np.add.reduceat(count, heads) if len(heads) else 0
+    ranges["count"] = np.add.reduceat(count.astype(np.int64), heads) if len(heads) else 0
     owner = np.flatnonzero(other[heads])
     cuts = [*owner.tolist(), len(heads)]
     return ids[heads[owner]], versions[heads[owner]], [ranges[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
@@ -178,14 +190,17 @@ def _route(batches: Iterator[pa.RecordBatch], symbols: Callable, window: int, n_
                 continue
             rows = np.searchsorted(stream.first, begin, side="right") - 1
             low, high = stream.cut(begin, count + window - 1)
-            parts.append((rows + row, begin - stream.first[rows], count, anchor - begin, low + at[row], high + at[row],
-                          content_hashes(stream.grams, begin, count + window - 1),
-                          mixed(stream.grams[anchor]) % np.uint64(n_bins)))
+            columns = (rows + row, begin - stream.first[rows], count, anchor - begin, low + at[row], high - low,
+                       content_hashes(stream.grams, begin, count + window - 1),
+                       mixed(stream.grams[anchor]) % np.uint64(n_bins))
+            parts.append([c.astype(t) for c, t in zip(columns, ("i4", "i4", "u1", "u1", "i8", "i4", "u8", "i4"))])
         if not parts:
             continue
-        rows, start, count, offset, low, high, content, bins = (np.concatenate(p) for p in zip(*parts))
+        rows, start, count, offset, low, size, content, bins = (np.concatenate(p) for p in zip(*parts))
+        del parts
         own = ids[rows]
         known = own > least_and_most(content, own)[0]
+        del content
         _, _, ranges = found = _by_document(own[known], versions[rows[known]], start[known], count[known])
         if ranges:
             yield _routed(found[0] % n_bins, found[0], found[1], ranges)
@@ -195,9 +210,9 @@ def _route(batches: Iterator[pa.RecordBatch], symbols: Callable, window: int, n_
         text, blobs = memoryview(raw), []
         for a, b in zip(cuts, [*cuts[1:], len(sent)]):
             one = sent[a:b]
-            pieces = b"".join([text[x:y] for x, y in zip(low[one].tolist(), high[one].tolist())])
-            blobs.append(_packed([own[one], versions[rows[one]], start[one], count[one], offset[one],
-                                  high[one] - low[one]], pieces))
+            pieces = b"".join([text[x:x + y] for x, y in zip(low[one].tolist(), size[one].tolist())])
+            blobs.append(_packed(rows[one], own[one], versions[rows[one]], start[one], count[one], offset[one],
+                                 size[one], pieces))
         if blobs:
             yield _routed(names.astype(np.int64), None, None, blobs)
 
@@ -221,7 +236,7 @@ def _resolve(table: pa.Table, symbols: Callable, window: int, match: Callable) -
         start, count, offset = start.astype(np.int64), count.astype(np.int64), offset.astype(np.int64)
         data = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
         del parts
-        stream = symbols(data, np.concatenate(([0], np.cumsum(size, dtype=np.int64))))
+        stream = symbols(data, np.concatenate(([0], np.cumsum(size))))
         begin, length = stream.first[:-1], count + window - 1
         content = content_hashes(stream.grams, begin, length)
         order, heads, group = grouped(content)
@@ -276,6 +291,15 @@ def repeated_windows(texts: DataFrame, symbols: Callable, window: int, match: Ca
             .groupBy("id", "version").agg(F.collect_list("ranges").alias("ranges")))
 
 
+def text_versions(texts: DataFrame) -> DataFrame:
+    """Add ``version``, which tells rows of the same id apart by their text.
+
+    It is zero throughout if no id repeats, and then costs nothing to carry.
+    """
+    repeated = texts.where("id is not null").groupBy("id").count().where("count > 1")
+    return texts.withColumn("version", F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text"))
+
+
 def covered(ranges: list[list[bytes] | None], first: np.ndarray, window: int) -> np.ndarray:
     """Marks every symbol of a batch that one of its rows' windows covers."""
     marks = np.zeros(int(first[-1]) + 1, np.int32)
