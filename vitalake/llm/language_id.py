@@ -93,7 +93,7 @@ class Vote:
         classes = sorted(set(names.tolist()))
         pairs = list(combinations(range(len(classes)), 2))
         weights = [separate(shares[names == classes[a]], shares[names == classes[b]]) for a, b in pairs]
-        return cls(classes, pairs, np.array(weights).reshape(len(pairs), -1))
+        return cls(classes, pairs, np.array(weights).reshape(len(pairs), shares.shape[1] + 1))
 
     def decide(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class with most votes, and how clear its closest win was (0.5 to 1)."""
