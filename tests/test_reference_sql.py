@@ -1,6 +1,8 @@
 """Each reporting job against its reference SQL, on the sf0.01 tables."""
 
 import datetime as dt
+import functools
+import os
 
 import pytest
 
@@ -13,11 +15,22 @@ from vitalake.plans import warehouse_jobs as wj
 
 SF = sf_dir("sf0.01")
 
+AS_OF = dt.datetime(2025, 4, 30)
+LOADED_AT = dt.datetime(2025, 5, 1)
+RUN_DATE = dt.date(2025, 2, 14)
+YEAR = {"start": dt.date(2024, 11, 1), "end": dt.date(2025, 5, 30)}
+
+
+def given(job, **values):
+    """The job with fixed parameters, under its own name."""
+    return functools.update_wrapper(functools.partial(job, **values), job)
+
+
 READ_ONLY = [
     (rp.channel_counts, R.CHANNEL_COUNTS),
     (rp.kpi_summary, R.VISIT_KPI_SUMMARY),
-    (rp.daily_kpis, R.TRAILING_WEEK_KPIS),
-    (rp.recurring_clients, R.RECURRING_CLIENTS_30D),
+    (given(rp.daily_kpis, as_of=AS_OF.date()), R.TRAILING_WEEK_KPIS),
+    (given(rp.recurring_clients, as_of=AS_OF), R.RECURRING_CLIENTS_30D),
     (rp.duplicate_keys, R.REPEATED_VISIT_IDS),
     (rp.same_day_events, R.SAME_DAY_PAIRS),
     (rp.same_day_event_counts, R.SAME_DAY_PAIR_COUNTS),
@@ -38,7 +51,7 @@ READ_ONLY = [
     (rp.visit_document_mismatch, R.DOCUMENT_MISMATCH),
     (cj.critical_errors, R.REJECTED_DETAILS),
     (cj.quality_error_rate, R.DETAIL_ERROR_RATE),
-    (wj.daily_total, R.DAY_TOTAL_2025_02_14),
+    (given(wj.daily_total, run_date=RUN_DATE), R.DAY_TOTAL_2025_02_14),
     (wj.kpi_drift, R.KPI_DRIFT),
 ]
 
@@ -46,11 +59,11 @@ WRITING = [
     (cj.clean_visits, R.CLEANED_VISITS),
     (cj.clean_events, R.CLEANED_EVENTS),
     (wj.load_staging, R.STAGING_ROWS),
-    (wj.load_fact, R.FACT_ROWS),
-    (wj.kpi_upsert, R.KPIS_AFTER_UPSERT_2025_02_14),
-    (wj.daily_load, R.KPIS_AFTER_UPSERT_2025_02_14),
-    (wj.kpi_backfill, R.KPIS_AFTER_BACKFILL),
-    (wj.fact_upsert_visits, R.MERGED_VISITS_CUT_2025_03_01),
+    (given(wj.load_fact, loaded_at=LOADED_AT), R.FACT_ROWS),
+    (given(wj.kpi_upsert, run_date=RUN_DATE), R.KPIS_AFTER_UPSERT_2025_02_14),
+    (given(wj.daily_load, run_date=RUN_DATE, loaded_at=LOADED_AT), R.KPIS_AFTER_UPSERT_2025_02_14),
+    (given(wj.kpi_backfill, **YEAR), R.KPIS_AFTER_BACKFILL),
+    (given(wj.fact_upsert_visits, cut="2025-03-01"), R.MERGED_VISITS_CUT_2025_03_01),
 ]
 
 
@@ -70,30 +83,38 @@ def test_written_table_matches_reference_sql(spark, con, out_dir, job, sql):
 
 
 def test_rerunning_the_daily_load_changes_nothing(spark, con, out_dir):
-    first = rows_of_spark(wj.daily_load(spark, SF, out_dir))
-    second = rows_of_spark(wj.daily_load(spark, SF, out_dir))
+    first = rows_of_spark(wj.daily_load(spark, SF, out_dir, RUN_DATE, LOADED_AT))
+    second = rows_of_spark(wj.daily_load(spark, SF, out_dir, RUN_DATE, LOADED_AT))
     fact = rows_of_spark(spark.read.parquet(out_dir + "/fact_atenciones"))
     assert first == second
-    wj.daily_load(spark, SF, out_dir)
+    wj.daily_load(spark, SF, out_dir, RUN_DATE, LOADED_AT)
     assert rows_of_spark(spark.read.parquet(out_dir + "/fact_atenciones")) == fact
 
 
 def test_backfill_resumes_after_a_stop(spark, con, out_dir):
     # A first run over part of the range stands for a run stopped part-way.
     wj.kpi_backfill(spark, SF, out_dir, start=dt.date(2024, 11, 1), end=dt.date(2025, 1, 15))
-    resumed = rows_of_spark(wj.kpi_backfill(spark, SF, out_dir))
+    resumed = rows_of_spark(wj.kpi_backfill(spark, SF, out_dir, **YEAR))
     assert_same(resumed, rows_of_duck(con, R.KPIS_AFTER_BACKFILL))
 
 
 def test_merging_the_same_batch_twice_changes_nothing(spark, out_dir):
-    once = rows_of_spark(wj.fact_upsert_visits(spark, SF, out_dir))
-    from vitalake.operators import cleaning
-    from vitalake.plans.layout import LazyInputs, Outputs
-    from pyspark.sql import functions as F
-    raw = LazyInputs(spark, SF).raw_visits()
-    batch = cleaning.clean_visits(raw.where(~F.coalesce(F.col("fecha_proceso") < "2025-03-01",
-                                                         F.lit(False))))
-    wj.merge_visits(spark, out_dir + "/atenciones_consolidadas", batch, Outputs(out_dir), 64)
-    again = rows_of_spark(spark.read.parquet(out_dir + "/atenciones_consolidadas")
-                          .drop("cubeta").select(*batch.columns))
-    assert once == again
+    once = rows_of_spark(wj.fact_upsert_visits(spark, SF, out_dir, cut="2025-03-01"))
+    assert rows_of_spark(wj.fact_upsert_visits(spark, SF, out_dir, cut="2025-03-01")) == once
+
+
+def test_half_written_tables_are_written_again(spark, con, out_dir):
+    # Folders without Spark's completion mark stand for writes that were stopped.
+    for name in ("kpi_diario", "fact_atenciones", "trabajo/hechos_cargados"):
+        os.makedirs(f"{out_dir}/{name}")
+    assert_same(rows_of_spark(wj.kpi_backfill(spark, SF, out_dir, **YEAR)), rows_of_duck(con, R.KPIS_AFTER_BACKFILL))
+
+
+@pytest.mark.parametrize("zone", ["America/Bogota", "Asia/Kolkata"])
+def test_times_do_not_depend_on_the_session_time_zone(spark, con, out_dir, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same(rows_of_spark(rp.recurring_clients(spark, SF, AS_OF)), rows_of_duck(con, R.RECURRING_CLIENTS_30D))
+        assert {r.etled_at for r in wj.load_fact(spark, SF, out_dir, LOADED_AT).select("etled_at").distinct().collect()} == {LOADED_AT}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

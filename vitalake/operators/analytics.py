@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.operators.cleaning import is_rejected
+from vitalake.operators.cleaning import is_rejected, zone_free
 from vitalake.operators.money import MONEY_DECIMAL, money_mean, money_sum
 
 EVENT_TYPES = ("LOGIN", "CLICK", "ERROR", "COMPRA")
@@ -153,7 +153,7 @@ def daily_kpis(fact: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
 
 def recurring_clients(fact: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Clients with more than one visit since ``as_of - days``."""
-    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    since = zone_free(as_of) - F.make_dt_interval(F.lit(days))
     return (fact.where(F.col("fecha_atencion") >= since)
             .groupBy("id_cliente").agg(F.count("id_atencion").alias("conteo"))
             .where(F.col("conteo") > 1))
@@ -301,13 +301,12 @@ def billing_by_city_segment(clean: DataFrame, clients: DataFrame) -> DataFrame:
 
 def orphan_visits(clean: DataFrame, clients: DataFrame) -> DataFrame:
     """Cleaned visits whose client id is null or absent from the register."""
-    ids = clients.select("id_cliente").distinct()
-    return clean.join(ids, "id_cliente", "left_anti").select("id_atencion", "id_cliente")
+    return clean.join(clients.select("id_cliente"), "id_cliente", "left_anti").select("id_atencion", "id_cliente")
 
 
 def orphan_events(events_ann: DataFrame, clients: DataFrame) -> DataFrame:
     """App events whose cleaned client id cannot be tied to a registered client."""
-    ids = clients.select(F.col("id_cliente").alias("_reg")).distinct()
+    ids = clients.select(F.col("id_cliente").alias("_reg"))
     ev = events_ann.select("id_evento", F.col("_id_cliente_raw").alias("id_cliente_raw"),
                            "id_cliente", F.col("id_cliente").try_cast("bigint").alias("_cid"))
     return (ev.join(ids, ev["_cid"] == ids["_reg"], "left_anti")
@@ -321,8 +320,10 @@ def visit_document_mismatch(clean: DataFrame, clients: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("documento")).alias("documentos_registro")))
     visits = clean.where(F.col("documento_cliente").isNotNull() & (F.col("documento_cliente") != "")
                          & F.col("id_cliente").isNotNull())
-    j = visits.join(docs, "id_cliente")
-    return (j.where(~F.array_contains("documentos_registro", F.col("documento_cliente")))
+    # Most visits match; the lists are only joined to those that do not.
+    pairs = clients.select("id_cliente", F.col("documento").alias("documento_cliente"))
+    other = visits.join(pairs, ["id_cliente", "documento_cliente"], "left_anti")
+    return (other.join(docs, "id_cliente")
             .select("id_atencion", "id_cliente", "documento_cliente", "documentos_registro"))
 
 
@@ -337,18 +338,22 @@ def event_type_daily(events: DataFrame) -> DataFrame:
 
 # --- approximate aggregates ----------------------------------------------------------------
 
-def approx_distinct_clients_daily(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per processing day."""
+# Base-2 logarithm of a sketch's registers: an error of 0.8 percent.
+SKETCH_SIZE = 14
+
+
+def approx_distinct_clients_daily(staging: DataFrame) -> DataFrame:
+    """Sketched number of distinct clients per processing day; small days are exact."""
     return (staging.where(F.col("fecha_proceso").isNotNull()).groupBy("fecha_proceso")
-            .agg(F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", SKETCH_SIZE)).cast("double").alias("clientes")))
 
 
-def approx_event_clients(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per day and event type."""
+def approx_event_clients(events: DataFrame) -> DataFrame:
+    """Sketched number of distinct clients per day and event type; small groups are exact."""
     return (events.where(F.col("fecha_proceso").isNotNull() & F.col("id_cliente").isNotNull()
                          & (F.col("id_cliente") != ""))
             .groupBy("fecha_proceso", "tipo_evento")
-            .agg(F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", SKETCH_SIZE)).cast("double").alias("clientes")))
 
 
 def approx_billing_quantiles(clean: DataFrame, accuracy: int = 20000) -> DataFrame:

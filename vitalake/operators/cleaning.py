@@ -7,6 +7,8 @@ audit rows are both projections of it, so they can never disagree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def parse_timestamp_strict(c: Column, name: str) -> Column:
             .otherwise(parsed))
 
 
+def zone_free(moment: dt.datetime) -> Column:
+    """A wall time as a literal that no session time zone can shift."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def normalize_status(c: Column, unknown: str = UNKNOWN_STATUS) -> Column:
     """Upper-case and strip; null becomes ``unknown`` (blank-only gives '')."""
     return F.coalesce(ustrip(F.upper(c)), F.lit(unknown))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitalake.operators.cleaning import is_rejected, nan_to_null
 
 AUDIT_COLUMNS = ("kind", "entity", "record_id", "original", "cleaned")
+CLEANUP_KINDS = ("document", "city")
 _ORDER = ("_entity_rank", "_order_id", "_src_file", "_src_row")
 
 
@@ -29,33 +30,48 @@ def _audit_part(df: DataFrame, kind: str, entity: str, rank: int, record_id: Col
     )
 
 
-def audit_with_order(visits_ann: DataFrame, clients_ann: DataFrame,
-                     events_ann: DataFrame) -> DataFrame:
-    """Every identifier and city value that cleaning changed, with the columns
-    that give processing order: visits by id, then clients and events in file
-    order."""
-    parts = [
-        _audit_part(visits_ann, "document", "atenciones", 0, F.col("id_atencion"),
-                    "_documento_raw", "documento_cliente", F.col("id_atencion")),
-        _audit_part(clients_ann, "document", "clientes", 1, F.col("id_cliente"),
-                    "_documento_raw", "documento", F.lit(None)),
-        _audit_part(clients_ann, "city", "clientes", 1, F.col("id_cliente"),
-                    "_ciudad_raw", "ciudad", F.lit(None)),
-    ]
-    if "_id_cliente_raw" in events_ann.columns:
-        record = F.coalesce(F.col("id_evento"), F.lit("N/A")) if "id_evento" in events_ann.columns \
-            else F.lit("N/A")
-        parts.append(_audit_part(events_ann, "document", "eventos", 2, record,
-                                 "_id_cliente_raw", "id_cliente", F.lit(None)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def visit_audit(ann: DataFrame) -> DataFrame:
+    """Changed documents and rejected details of annotated visits.
+
+    A rejected detail has its raw text as ``original`` and the reason as ``cleaned``.
+    """
+    documents = _audit_part(ann, "document", "atenciones", 0, F.col("id_atencion"),
+                            "_documento_raw", "documento_cliente", F.col("id_atencion"))
+    rejected = _audit_part(ann.where(is_rejected(F.col("diagnostico"))), "detail", "atenciones", 0,
+                           F.col("id_atencion"), "json_detalle", "diagnostico", F.col("id_atencion"))
+    return documents.unionByName(rejected)
+
+
+def client_audit(ann: DataFrame) -> DataFrame:
+    """Changed documents and cities of annotated clients."""
+    parts = [_audit_part(ann, kind, "clientes", 1, F.col("id_cliente"), raw, cleaned, F.lit(None))
+             for kind, raw, cleaned in (("document", "_documento_raw", "documento"), ("city", "_ciudad_raw", "ciudad"))]
+    return parts[0].unionByName(parts[1])
+
+
+def event_audit(ann: DataFrame) -> DataFrame:
+    """Changed client ids of annotated events; without that column there is nothing to report."""
+    if "_id_cliente_raw" not in ann.columns:
+        ann = ann.withColumns({"id_cliente": F.lit(None).cast("string"), "_id_cliente_raw": F.lit(None).cast("string")})
+    record = F.coalesce(F.col("id_evento"), F.lit("N/A")) if "id_evento" in ann.columns else F.lit("N/A")
+    return _audit_part(ann, "document", "eventos", 2, record, "_id_cliente_raw", "id_cliente", F.lit(None))
+
+
+def audit_with_order(visits_ann: DataFrame, clients_ann: DataFrame, events_ann: DataFrame) -> DataFrame:
+    """Everything that cleaning changed or rejected, with the columns that give
+    processing order: visits by id, then clients and events in file order."""
+    return (visit_audit(visits_ann).unionByName(client_audit(clients_ann))
+            .unionByName(event_audit(events_ann)))
+
+
+def corrections(audit: DataFrame) -> DataFrame:
+    """The audit rows that tell of a changed value, not of a rejection."""
+    return audit.where(F.col("kind").isin(*CLEANUP_KINDS))
 
 
 def cleanup_audit(visits_ann: DataFrame, clients_ann: DataFrame, events_ann: DataFrame) -> DataFrame:
-    """Full audit table: one row per changed value (kind, entity, record_id, original, cleaned)."""
-    return audit_with_order(visits_ann, clients_ann, events_ann).select(*AUDIT_COLUMNS)
+    """One row per changed value (kind, entity, record_id, original, cleaned)."""
+    return corrections(audit_with_order(visits_ann, clients_ann, events_ann)).select(*AUDIT_COLUMNS)
 
 
 def audit_samples(audit_ordered: DataFrame, cap: int = 500) -> DataFrame:
@@ -67,7 +83,7 @@ def audit_samples(audit_ordered: DataFrame, cap: int = 500) -> DataFrame:
     w = Window.partitionBy("kind").orderBy(
         F.col("_entity_rank"), F.col("_order_id").asc_nulls_last(),
         F.col("_src_file"), F.col("_src_row"))
-    return (audit_ordered.withColumn("seq", F.row_number().over(w))
+    return (corrections(audit_ordered).withColumn("seq", F.row_number().over(w))
             .where(F.col("seq") <= cap)
             .select("kind", "seq", "entity", "record_id", "original", "cleaned"))
 

@@ -17,17 +17,35 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _annotated_visits_table(spark: SparkSession, lazy: LazyInputs, out: Outputs) -> DataFrame:
-    """Deduplicate and annotate visits once, write the result and read it back.
+def _stored(ann: DataFrame, name: str, out: Outputs) -> DataFrame:
+    """Write an annotated table once and read it back.
 
-    The written table cuts the lineage: the cleaned table, the audit rows and
-    the counters are projections of it, so the deduplication shuffle runs once.
+    The cleaned table, the audit rows and the counters are projections of it,
+    so cleaning runs once.
     """
-    ann = lazy.visits_annotated()
-    ann = ann.withColumn("json_detalle",
-                         F.when(cleaning.is_rejected(F.col("diagnostico")), F.col("json_detalle")))
-    _write(ann, out.visits_annotated)
-    return spark.read.parquet(out.visits_annotated)
+    _write(ann, out.scratch(name))
+    return ann.sparkSession.read.parquet(out.scratch(name))
+
+
+def _annotated_visits(lazy: LazyInputs, out: Outputs) -> DataFrame:
+    rejected = cleaning.is_rejected(F.col("diagnostico"))
+    return _stored(lazy.visits_annotated().withColumn("json_detalle", F.when(rejected, F.col("json_detalle"))),
+                   "atenciones_anotadas", out)
+
+
+def _annotated_clients(lazy: LazyInputs, out: Outputs) -> DataFrame:
+    return _stored(lazy.clients_annotated(), "clientes_anotados", out)
+
+
+def _annotated_events(lazy: LazyInputs, out: Outputs) -> DataFrame:
+    return _stored(lazy.events_annotated(), "eventos_anotados", out)
+
+
+def _publish(ann: DataFrame, table: str, audit: DataFrame, entity: str, out: Outputs) -> DataFrame:
+    """Replace a cleaned table and its entity's part of the audit; returns the table."""
+    _write(cleaning.data_columns(ann), table)
+    _write(_audit_storage(audit).drop("entity"), f"{out.audit}/entity={entity}")
+    return ann.sparkSession.read.parquet(table)
 
 
 @dataclass
@@ -66,20 +84,19 @@ def run_cleaning(spark: SparkSession, source_dir: str, out: Outputs,
     """Clean visits, clients and events; write the cleaned tables, the full
     audit table and the JSON quality report."""
     lazy = LazyInputs(spark, source_dir)
-    visits_ann = _annotated_visits_table(spark, lazy, out)
-    _write(cleaning.data_columns(visits_ann), out.visits)
-    clients_ann = lazy.clients_annotated()
-    events_ann = lazy.events_annotated()
-    _write(cleaning.data_columns(clients_ann), out.clients)
-    _write(cleaning.data_columns(events_ann), out.events)
-    _write(_audit_storage(quality.audit_with_order(visits_ann, clients_ann, events_ann)), out.audit)
+    visits_ann = _annotated_visits(lazy, out)
+    clients_ann = _annotated_clients(lazy, out)
+    events_ann = _annotated_events(lazy, out)
+    visits = _publish(visits_ann, out.visits, quality.visit_audit(visits_ann), "atenciones", out)
+    clients = _publish(clients_ann, out.clients, quality.client_audit(clients_ann), "clientes", out)
+    events = _publish(events_ann, out.events, quality.event_audit(events_ann), "eventos", out)
     audit_ordered = _audit_from_storage(spark.read.parquet(out.audit))
     run = CleaningRun(
         raw_visits=lazy.raw_visits(),
         visits_annotated=visits_ann,
-        visits=spark.read.parquet(out.visits),
-        clients=spark.read.parquet(out.clients),
-        events=spark.read.parquet(out.events),
+        visits=visits,
+        clients=clients,
+        events=events,
         audit_ordered=audit_ordered,
         out=out,
     )
@@ -102,31 +119,30 @@ def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 
 def clean_visits(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deduplicate and normalise raw visits; write and return the cleaned table."""
+    """Deduplicate and normalise raw visits; write the cleaned table and its audit."""
     out = prepare(spark, "clean_visits", out_dir)
-    lazy = LazyInputs(spark, source_dir)
-    _write(lazy.visits(), out.visits)
-    return spark.read.parquet(out.visits)
+    ann = _annotated_visits(LazyInputs(spark, source_dir), out)
+    return _publish(ann, out.visits, quality.visit_audit(ann), "atenciones", out)
 
 
 def clean_clients(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Normalise the client register (no deduplication); write and return it."""
+    """Normalise the client register (no deduplication); write it and its audit."""
     out = prepare(spark, "clean_clients", out_dir)
-    _write(LazyInputs(spark, source_dir).clients(), out.clients)
-    return spark.read.parquet(out.clients)
+    ann = _annotated_clients(LazyInputs(spark, source_dir), out)
+    return _publish(ann, out.clients, quality.client_audit(ann), "clientes", out)
 
 
 def clean_events(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Normalise app events (no deduplication); write and return them."""
+    """Normalise app events (no deduplication); write them and their audit."""
     out = prepare(spark, "clean_events", out_dir)
-    _write(LazyInputs(spark, source_dir).events(), out.events)
-    return spark.read.parquet(out.events)
+    ann = _annotated_events(LazyInputs(spark, source_dir), out)
+    return _publish(ann, out.events, quality.event_audit(ann), "eventos", out)
 
 
 def cleanup_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the cleaning and return the full audit table it wrote."""
+    """Run the cleaning and return the corrections of the audit table it wrote."""
     out = prepare(spark, "cleanup_audit", out_dir)
-    return run_cleaning(spark, source_dir, out, write_report=False).audit()
+    return quality.corrections(run_cleaning(spark, source_dir, out, write_report=False).audit())
 
 
 def audit_samples(spark: SparkSession, source_dir: str, out_dir: str | None = None,

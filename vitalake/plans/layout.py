@@ -12,7 +12,10 @@ from vitalake.session import apply_job_settings, new_output_dir
 from vitalake.sources import tables
 from vitalake.sources import warehouse as wh
 
-DEFAULT_LOADED_AT = dt.datetime(2025, 5, 1, 0, 0, 0)
+
+def utc_now() -> dt.datetime:
+    """The present moment as wall time in UTC, the time zone of all stored times."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,6 @@ class Outputs:
     def visits(self) -> str:
         return f"{self.root}/atenciones_limpias"
 
-    @property
-    def visits_annotated(self) -> str:
-        return f"{self.root}/trabajo/atenciones_anotadas"
-
     @property
     def clients(self) -> str:
         return f"{self.root}/clientes_limpios"
@@ -94,11 +93,11 @@ class LazyInputs:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 loaded_at: dt.datetime = DEFAULT_LOADED_AT):
+                 loaded_at: dt.datetime | None = None):
         apply_job_settings(spark)
         self.spark = spark
         self.src = Sources(source_dir)
-        self.loaded_at = loaded_at
+        self.loaded_at = loaded_at or utc_now()
 
     def raw_visits(self) -> DataFrame:
         return tables.read_visits(self.spark, self.src.path("atenciones"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.text import canonical_city, repair_latin1_mojibake
 from vitalake.operators import analytics
-from vitalake.plans.layout import LazyInputs
+from vitalake.plans.layout import LazyInputs, utc_now
 from pyspark.sql import functions as F
 
 
@@ -25,13 +25,13 @@ def channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, source_dir: str,
-               as_of: dt.date = dt.date(2025, 4, 30), days: int = 7) -> DataFrame:
-    return analytics.daily_kpis(LazyInputs(spark, source_dir).fact(), as_of, days)
+               as_of: dt.date | None = None, days: int = 7) -> DataFrame:
+    return analytics.daily_kpis(LazyInputs(spark, source_dir).fact(), as_of or utc_now().date(), days)
 
 
 def recurring_clients(spark: SparkSession, source_dir: str,
-                      as_of: dt.datetime = dt.datetime(2025, 4, 30), days: int = 30) -> DataFrame:
-    return analytics.recurring_clients(LazyInputs(spark, source_dir).fact(), as_of, days)
+                      as_of: dt.datetime | None = None, days: int = 30) -> DataFrame:
+    return analytics.recurring_clients(LazyInputs(spark, source_dir).fact(), as_of or utc_now(), days)
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

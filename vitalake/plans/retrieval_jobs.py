@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vitalake.functions.text import fold_marks
 from vitalake.operators import chunking, retrieval, terms
 from vitalake.operators.encoders import HashingEncoder
-from vitalake.operators.joins import broadcast_if_small
 from vitalake.operators.knn import DEFAULT_BLOCK_ROWS, knn_join, knn_self
 from vitalake.plans.layout import Sources, prepare
 from vitalake.session import apply_job_settings
@@ -180,8 +179,8 @@ def answer(questions: DataFrame, index: DataFrame, vocabulary: DataFrame, bonuse
     info = idx.select("chunk_id", "archivo", "chunk_no", "texto", "terminos",
                       fold_marks(F.lower("texto")).alias("_folded"))
     qterms = feats.select(F.col("id_pregunta").alias("qid"), F.col("terminos").alias("_qterms"))
-    bonus = broadcast_if_small(bonuses.select(F.col("archivo").alias("_bfile"),
-                                              F.col("bono").alias("_bono")))
+    bonus = bonuses.select(F.col("archivo").alias("_bfile"),
+                                              F.col("bono").alias("_bono"))
     c = (cands.join(info, cands["cid"] == info["chunk_id"]).join(qterms, "qid")
          .join(bonus, F.col("archivo") == F.col("_bfile"), "left"))
     flagged = (F.size("_qterms") > 0) & F.exists(

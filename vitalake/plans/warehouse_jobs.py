@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators import analytics, cleaning
 from vitalake.plans.cleaning_jobs import run_cleaning
-from vitalake.plans.layout import DEFAULT_LOADED_AT, LazyInputs, Outputs, Sources, prepare
+from vitalake.plans.layout import LazyInputs, Outputs, Sources, prepare, utc_now
 from vitalake.sources import tables
 from vitalake.sources import warehouse as wh
+from vitalake.sources.visit_store import VisitStore
 
 
 def stage(spark: SparkSession, clean_visits: DataFrame, out: Outputs) -> DataFrame:
@@ -28,8 +28,11 @@ def stage(spark: SparkSession, clean_visits: DataFrame, out: Outputs) -> DataFra
 
 def promote(spark: SparkSession, staging: DataFrame, out: Outputs,
             loaded_at: dt.datetime) -> DataFrame:
+    """Replace the fact table's days that ``staging`` has; returns the rows of this load."""
     wh.write_fact(wh.fact_rows(staging, loaded_at), out.fact)
-    return wh.read_fact(spark, out.fact)
+    days = staging.select(F.col("fecha_proceso").alias("_dia")).distinct()
+    fact = wh.read_fact(spark, out.fact)
+    return fact.join(days, F.col("fecha_proceso").eqNullSafe(F.col("_dia")), "left_semi")
 
 
 def upsert_day(spark: SparkSession, fact: DataFrame, out: Outputs, run_date: dt.date) -> None:
@@ -48,42 +51,42 @@ def load_staging(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
 
 def load_fact(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-              loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+              loaded_at: dt.datetime | None = None) -> DataFrame:
     """Stage cleaned visits and promote them into the fact table with ``etled_at``.
 
     Only the processing days present in the load are replaced.
     """
     out = prepare(spark, "load_fact", out_dir)
     staging = stage(spark, LazyInputs(spark, source_dir).visits(), out)
-    return promote(spark, staging, out, loaded_at)
+    return promote(spark, staging, out, loaded_at or utc_now())
 
 
 def daily_total(spark: SparkSession, source_dir: str,
-                run_date: dt.date = dt.date(2025, 2, 14)) -> DataFrame:
-    """Billed total of one processing day from the fact rows."""
-    return analytics.daily_total(LazyInputs(spark, source_dir).fact(), run_date)
+                run_date: dt.date | None = None) -> DataFrame:
+    """Billed total of one processing day (today by default) from the fact rows."""
+    return analytics.daily_total(LazyInputs(spark, source_dir).fact(), run_date or utc_now().date())
 
 
 def kpi_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-               run_date: dt.date = dt.date(2025, 2, 14)) -> DataFrame:
+               run_date: dt.date | None = None) -> DataFrame:
     """Upsert one run date's billed total into the KPI table, in place."""
     out = prepare(spark, "kpi_upsert", out_dir)
     lazy = LazyInputs(spark, source_dir)
     seed_kpis(spark, lazy.src, out)
-    upsert_day(spark, lazy.fact(), out, run_date)
+    upsert_day(spark, lazy.fact(), out, run_date or utc_now().date())
     return wh.read_kpi_table(spark, out.kpis)
 
 
 def daily_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-               run_date: dt.date = dt.date(2025, 2, 14),
-               loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+               run_date: dt.date | None = None,
+               loaded_at: dt.datetime | None = None) -> DataFrame:
     """Clean, stage, promote, total and upsert one run date; return the KPI table."""
     out = prepare(spark, "daily_load", out_dir)
     run = run_cleaning(spark, source_dir, out)
     staging = stage(spark, run.visits, out)
-    fact = promote(spark, staging, out, loaded_at)
+    fact = promote(spark, staging, out, loaded_at or utc_now())
     seed_kpis(spark, Sources(source_dir), out)
-    upsert_day(spark, fact, out, run_date)
+    upsert_day(spark, fact, out, run_date or utc_now().date())
     return wh.read_kpi_table(spark, out.kpis)
 
 
@@ -101,8 +104,7 @@ def _record_finished(spark: SparkSession, out: Outputs, dates: list[dt.date]) ->
 
 
 def kpi_backfill(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                 start: dt.date = dt.date(2024, 11, 1), end: dt.date = dt.date(2025, 5, 30),
-                 loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+                 *, start: dt.date, end: dt.date, loaded_at: dt.datetime | None = None,
                  dates_per_commit: int = 62) -> DataFrame:
     """Run the daily upsert for every date of [start, end], resumable.
 
@@ -114,11 +116,13 @@ def kpi_backfill(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     """
     out = prepare(spark, "kpi_backfill", out_dir)
     src = Sources(source_dir)
-    if wh.table_exists(spark, out.fact):
-        fact = wh.read_fact(spark, out.fact)
-    else:
+    # Written after the fact table: without it, a load was stopped half-way.
+    loaded = out.scratch("hechos_cargados")
+    if not wh.table_exists(spark, f"{loaded}/_SUCCESS"):
         run = run_cleaning(spark, source_dir, out)
-        fact = promote(spark, stage(spark, run.visits, out), out, loaded_at)
+        promote(spark, stage(spark, run.visits, out), out, loaded_at or utc_now())
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(loaded)
+    fact = wh.read_fact(spark, out.fact)
     seed_kpis(spark, src, out)
     done = _finished_dates(spark, out)
     todo = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
@@ -138,60 +142,14 @@ def kpi_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.kpi_drift(lazy.fact(), lazy.kpis())
 
 
-# --- merging a later batch of raw visits into a stored cleaned table ---------------------
-
-BUCKET_COL = "cubeta"
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64("id_atencion"), F.lit(buckets)))
-
-
-def write_bucketed_visits(df: DataFrame, path: str, buckets: int) -> None:
-    """Store cleaned visits hash-partitioned by visit id, so a merge rewrites
-    only the buckets its batch touches."""
-    (_bucketed(df, buckets).repartition(BUCKET_COL).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(path))
-
-
-def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per visit id from either side: the later ``fecha_atencion`` wins,
-    a null time loses, and on a tie the target row stays."""
-    both = target.withColumn("_side", F.lit(0)).unionByName(batch.withColumn("_side", F.lit(1)))
-    return cleaning.latest_per_key(both, "id_atencion", "fecha_atencion", ("_side",)).drop("_side")
-
-
-def merge_visits(spark: SparkSession, table: str, batch: DataFrame, out: Outputs,
-                 buckets: int) -> None:
-    """Upsert ``batch`` into the bucketed table at ``table``.
-
-    The touched buckets are at most ``buckets`` rows, so broadcasting them is
-    bounded; the semi-join then prunes the stored table to those partitions.
-    The merged buckets are written to a scratch folder first, because a
-    table cannot be overwritten while it is being read.
-    """
-    stored = spark.read.parquet(table)
-    b = _bucketed(batch, buckets)
-    touched = b.select(BUCKET_COL).distinct()
-    current = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-    cols = [c for c in batch.columns]
-    merged = merge_latest(current.select(*cols, BUCKET_COL), b.select(*cols, BUCKET_COL))
-    scratch = out.scratch(f"fusion-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").parquet(scratch)
-    (spark.read.parquet(scratch).repartition(BUCKET_COL).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table))
-
-
 def fact_upsert_visits(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                       cut: str = "2025-03-01", buckets: int = 64) -> DataFrame:
-    """Clean visits processed before ``cut`` into a stored table, then merge the
-    later rows into it by visit id, keeping each visit's latest version."""
+                       *, cut: str) -> DataFrame:
+    """Store cleaned visits processed before ``cut``, then merge the later rows
+    into the table by visit id, keeping each visit's latest version."""
     out = prepare(spark, "fact_upsert_visits", out_dir)
-    lazy = LazyInputs(spark, source_dir)
-    raw = lazy.raw_visits()
+    raw = LazyInputs(spark, source_dir).raw_visits()
     before = F.coalesce(F.col("fecha_proceso") < F.lit(cut), F.lit(False))
-    target = cleaning.clean_visits(raw.where(before))
-    batch = cleaning.clean_visits(raw.where(~before))
-    write_bucketed_visits(target, out.visits_merged, buckets)
-    merge_visits(spark, out.visits_merged, batch, out, buckets)
-    return spark.read.parquet(out.visits_merged).drop(BUCKET_COL).select(*target.columns)
+    store = VisitStore(spark, out.visits_merged)
+    for batch, rows in enumerate((raw.where(before), raw.where(~before))):
+        store.add(cleaning.annotate_visits(rows), batch)
+    return cleaning.data_columns(store.latest())

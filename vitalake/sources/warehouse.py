@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from vitalake.operators.cleaning import parse_timestamp_strict
+from vitalake.operators.cleaning import parse_timestamp_strict, zone_free
 
 STAGING_SCHEMA = StructType([
     StructField("id_atencion", LongType()),
@@ -71,7 +71,7 @@ def staging_rows(clean_visits: DataFrame) -> DataFrame:
 
 def fact_rows(staging: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Staging rows plus the load timestamp ``etled_at``."""
-    return staging.withColumn("etled_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    return staging.withColumn("etled_at", zone_free(loaded_at))
 
 
 def _day_sorted(df: DataFrame, day: str, keys: tuple[str, ...], tie: str) -> DataFrame:
@@ -123,9 +123,14 @@ def read_kpi_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def seed_kpi_table(spark: SparkSession, initial: DataFrame, path: str) -> None:
-    """Create the KPI table from ``initial`` if it does not exist yet."""
-    if not table_exists(spark, path):
-        write_kpi_days(initial, path)
+    """Create the KPI table from ``initial`` unless it is complete.
+
+    Spark marks a written table as its last step, so a seeding that was
+    stopped leaves a folder without the mark and is done again.
+    """
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        (initial.select("fecha", "total_facturado").repartition("fecha").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("fecha").parquet(path))
 
 
 __all__ = [

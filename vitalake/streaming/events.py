@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from vitalake.operators import cleaning
 from vitalake.plans.layout import Outputs, Sources, prepare
-from vitalake.sources.warehouse import table_exists
 from vitalake.streaming.sources import read_event_stream
 
 WINDOW_SCHEMA = StructType([
     StructField("inicio", TimestampNTZType()),
     StructField("tipo_evento", StringType()),
     StructField("eventos", LongType()),
-    StructField("dia", DateType()),
 ])
 
 
@@ -40,46 +38,28 @@ def stream_clean_events(spark: SparkSession, source_dir: str, out_dir: str | Non
     return spark.read.parquet(out.events).select(*cols)
 
 
-def _upsert_windows(path: str, scratch_root: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(F.col("window.start").cast("timestamp_ntz").alias("inicio"),
-                            "tipo_evento", F.col("count").alias("eventos"))
-        rows = rows.withColumn("dia", F.to_date("inicio"))
-        scratch = f"{scratch_root}/lote={batch_id}"
-        rows.write.mode("overwrite").parquet(scratch)
-        rows = spark.read.parquet(scratch)
-        if table_exists(spark, path):
-            stored = spark.read.schema(WINDOW_SCHEMA).parquet(path)
-            days = rows.select("dia").distinct()
-            current = stored.join(F.broadcast(days), "dia", "left_semi")
-            keep = current.join(rows, (current["inicio"] == rows["inicio"])
-                                & current["tipo_evento"].eqNullSafe(rows["tipo_evento"]), "left_anti")
-            rows = keep.unionByName(rows.select(*keep.columns))
-        (rows.repartition("dia").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dia").parquet(path))
-    return upsert
+def _log_windows(path: str):
+    def log(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+        (batch.where(F.col("timestamp").isNotNull()).groupBy(hour.alias("inicio"), "tipo_evento")
+         .agg(F.count("*").alias("eventos")).write.mode("overwrite").parquet(f"{path}/lote={batch_id}"))
+    return log
 
 
 def stream_event_type_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                              lateness: str = "4 days", max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None) -> DataFrame:
     """Hourly event counts per type by event time, kept up to date as late events arrive.
 
-    The watermark trails the latest event time by ``lateness``, which bounds
-    the window state; events later than that would be dropped, so it must
-    exceed the source's worst delivery delay.  Each batch upserts its updated
-    windows into a table partitioned by day.
+    Each batch logs its own counts, and a window is the sum over the log.  No
+    watermark is needed: an event counts in its window however late it comes,
+    and a replayed batch overwrites its own counts.
     """
     out = prepare(spark, "stream_event_type_windows", out_dir)
-    events = cleaning.clean_events(read_event_stream(spark, Sources(source_dir).path("eventos_app"),
-                                                     max_files))
-    counts = (events.where(F.col("timestamp").isNotNull())
-              .withColumn("_ts", F.col("timestamp").cast("timestamp"))
-              .withWatermark("_ts", lateness)
-              .groupBy(F.window("_ts", "1 hour"), "tipo_evento").count())
+    events = cleaning.clean_events(read_event_stream(spark, Sources(source_dir).path("eventos_app"), max_files))
     table = out.scratch("ventanas_evento")
-    q = (counts.writeStream.outputMode("update")
+    q = (events.select("timestamp", "tipo_evento").writeStream
          .option("checkpointLocation", out.scratch("checkpoints/ventanas"))
-         .foreachBatch(_upsert_windows(table, out.scratch("ventanas_lotes"))).trigger(availableNow=True).start())
+         .foreachBatch(_log_windows(table)).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(table).select("inicio", "tipo_evento", "eventos")
+    return (spark.read.schema(WINDOW_SCHEMA).parquet(table).groupBy("inicio", "tipo_evento")
+            .agg(F.sum("eventos").cast("bigint").alias("eventos")))
