@@ -49,6 +49,10 @@ READ_ONLY = [
     (rp.orphan_visits, R.VISITS_WITHOUT_CLIENT),
     (rp.orphan_events, R.EVENTS_WITHOUT_CLIENT),
     (rp.visit_document_mismatch, R.DOCUMENT_MISMATCH),
+    (rp.orphan_visit_repair, R.CLIENTS_PROPOSED_BY_DOCUMENT),
+    (rp.billing_outliers, R.VISITS_BILLED_TENFOLD),
+    (rp.visit_cohorts, R.CLIENT_RETURN_COHORTS),
+    (rp.error_next_channel, R.CHANNEL_AFTER_ERROR_7D),
     (cj.critical_errors, R.REJECTED_DETAILS),
     (cj.quality_error_rate, R.DETAIL_ERROR_RATE),
     (given(wj.daily_total, run_date=RUN_DATE), R.DAY_TOTAL_2025_02_14),

@@ -234,6 +234,49 @@ SELECT e.id_evento, e.id_cliente_raw, e.id_cliente FROM clean_events e
 WHERE try_cast(e.id_cliente AS BIGINT) IS NULL
    OR NOT EXISTS (SELECT 1 FROM clientes c WHERE c.id_cliente = try_cast(e.id_cliente AS BIGINT))"""
 
+CLIENTS_PROPOSED_BY_DOCUMENT = _with(CLEAN_VISITS_CTES, CLEAN_CLIENT_DOCS_CTES) + """
+SELECT v.id_atencion, v.id_cliente, count(DISTINCT c.id_cliente) AS candidatos,
+  CASE WHEN count(DISTINCT c.id_cliente) = 1 THEN min(c.id_cliente) END AS id_cliente_propuesto
+FROM clean_visits v LEFT JOIN client_docs c ON c.documento = v.documento_cliente AND c.documento <> ''
+WHERE NOT EXISTS (SELECT 1 FROM clientes r WHERE r.id_cliente = v.id_cliente)
+GROUP BY v.id_atencion, v.id_cliente"""
+
+VISITS_BILLED_TENFOLD = V + """,
+billed AS (
+  SELECT id_atencion, codigo_cups, valor_facturado FROM clean_visits
+  WHERE codigo_cups IS NOT NULL AND valor_facturado > 0
+),
+usual AS (SELECT codigo_cups, median(valor_facturado) AS mediana FROM billed GROUP BY codigo_cups)
+SELECT id_atencion, codigo_cups, valor_facturado, mediana FROM billed JOIN usual USING (codigo_cups)
+WHERE valor_facturado > 10 * mediana"""
+
+CLIENT_RETURN_COHORTS = V + """,
+months AS (
+  SELECT DISTINCT id_cliente, date_trunc('month', fecha_atencion) AS mes FROM clean_visits
+  WHERE id_cliente IS NOT NULL AND fecha_atencion IS NOT NULL
+),
+firsts AS (SELECT id_cliente, min(mes) AS cohorte FROM months GROUP BY id_cliente),
+sizes AS (SELECT cohorte, count(*) AS n FROM firsts GROUP BY cohorte)
+SELECT CAST(cohorte AS DATE) AS cohorte, CAST(date_diff('month', cohorte, mes) AS INTEGER) AS meses,
+  count(*) AS clientes, count(*) / CAST(any_value(n) AS DOUBLE) AS tasa
+FROM months JOIN firsts USING (id_cliente) JOIN sizes USING (cohorte) GROUP BY 1, 2"""
+
+CHANNEL_AFTER_ERROR_7D = VE + """,
+failures AS (
+  SELECT row_number() OVER () AS k, try_cast(id_cliente AS BIGINT) AS cliente, "timestamp" AS t
+  FROM (SELECT DISTINCT id_evento, id_cliente, "timestamp", tipo_evento, contexto FROM clean_events)
+  WHERE tipo_evento = 'ERROR' AND "timestamp" IS NOT NULL AND try_cast(id_cliente AS BIGINT) IS NOT NULL
+),
+following AS (
+  SELECT f.k, f.t, v.id_atencion, v.canal_ingreso, v.fecha_atencion
+  FROM failures f LEFT JOIN clean_visits v ON v.id_cliente = f.cliente
+    AND v.fecha_atencion >= f.t AND v.fecha_atencion <= f.t + INTERVAL 168 HOUR
+  QUALIFY row_number() OVER (PARTITION BY f.k ORDER BY v.fecha_atencion, v.id_atencion NULLS LAST) = 1
+)
+SELECT fecha_atencion IS NOT NULL AS con_visita, canal_ingreso, count(*) AS errores,
+  avg(epoch_us(fecha_atencion) - epoch_us(t)) / 3600e6 AS horas_media
+FROM following GROUP BY 1, 2"""
+
 VISIT_KPI_SUMMARY = V + f""",
 per AS (
   SELECT canal_ingreso, count(*) AS n, sum(CAST(valor_facturado AS DECIMAL(38,6))) AS s,

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.text import canonical_city, repair_latin1_mojibake
-from vitalake.operators import analytics
+from vitalake.operators import analytics, follow_up
 from vitalake.plans.layout import LazyInputs, utc_now
 from pyspark.sql import functions as F
 
@@ -119,6 +119,24 @@ def visit_document_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.visit_document_mismatch(lazy.visits(), lazy.clients())
 
 
+def orphan_visit_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    lazy = LazyInputs(spark, source_dir)
+    return follow_up.orphan_visit_repair(lazy.visits(), lazy.clients())
+
+
+def billing_outliers(spark: SparkSession, source_dir: str, factor: float = 10) -> DataFrame:
+    return follow_up.billing_outliers(LazyInputs(spark, source_dir).visits(), factor)
+
+
+def visit_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return follow_up.visit_cohorts(LazyInputs(spark, source_dir).visits())
+
+
+def error_next_channel(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    lazy = LazyInputs(spark, source_dir)
+    return follow_up.error_next_channel(lazy.events(), lazy.visits(), days)
+
+
 def repair_city_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repair city names decoded with the wrong character set, then canonicalise them."""
     raw = LazyInputs(spark, source_dir).raw_clients()
