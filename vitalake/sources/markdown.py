@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_markdown_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files of a folder as (ruta, contenido, modificado); ruta is relative to ``folder``."""
-    root = folder.rstrip("/")
-    files = spark.read.format("binaryFile").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + root.split("/")[-1] + "/", "")
+    root = urlsplit(folder).path.rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # The folder's own path leads every file's path, after scheme and host.
+    rel = F.substring(F.col("path"), F.locate(root, F.col("path")) + len(root), F.length("path"))
     return files.select(rel.alias("ruta"), F.col("content").alias("contenido"),
                         F.col("modificationTime").alias("modificado"))
 

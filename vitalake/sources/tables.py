@@ -107,28 +107,3 @@ def read_questions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_kpis(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(KPI_SCHEMA).parquet(path)
-
-
-def scan_csv(spark: SparkSession, path: str, null_values: tuple[str, ...] = ("",)) -> DataFrame:
-    """Read a CSV export with a header, every column as text.
-
-    Quotes escape quotes, so a quoted JSON cell keeps its commas.  CSV has no
-    row index, so file order is the position within each file split.
-    """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-          .csv(path))
-    for token in null_values:
-        df = df.replace(token, None) if token != "" else df
-    return df.select("*", F.col("_metadata.file_path").alias("_src_file"),
-                     F.monotonically_increasing_id().alias("_src_row"))
-
-
-def scan_json(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA,
-              one_document: bool = False) -> DataFrame:
-    """Read JSON records with a declared schema: JSON Lines by default (splittable),
-    or one JSON array per file with ``one_document``."""
-    reader = spark.read.schema(schema)
-    if one_document:
-        reader = reader.option("multiLine", True)
-    return reader.json(path).select("*", F.col("_metadata.file_path").alias("_src_file"),
-                                    F.monotonically_increasing_id().alias("_src_row"))
