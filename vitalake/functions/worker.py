@@ -54,21 +54,30 @@ def fold_token_series(values: pd.Series, form: str) -> pd.Series:
     return values.map(fold_list)
 
 
+def unit_word_sums(texts: pd.Series, places: dict[str, int], vectors: np.ndarray) -> pd.Series:
+    """For each list of words, the sum of their vectors scaled to unit length; null if it is zero."""
+    def unit(words):
+        known = [] if words is None else [places[w] for w in words if w in places]
+        total = vectors[known].sum(axis=0)
+        norm = np.sqrt(total @ total)
+        return total / norm if norm > 0 else None
+    return texts.map(unit)
+
+
 def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
-              exclude_self: bool, chunk: int = 256) -> pd.DataFrame:
+              exclude_self: bool, decimals: int | None = None, chunk: int = 256) -> pd.DataFrame:
     """Exact k nearest candidates of each query within one block pair.
 
-    Distances are sums of squared differences computed in float64.  Ties go
-    to the smaller candidate id.  Returns ``qid, cid, dist`` with at most
-    ``k`` rows per query.
+    Distances are sums of squared differences computed in float64, rounded to
+    ``decimals`` if given.  Ties go to the smaller candidate id; ids are
+    numbers or text.  Returns ``qid, cid, dist`` with at most ``k`` rows per query.
     """
-    empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"),
-                          "cid": pd.Series([], dtype="int64"),
+    empty = pd.DataFrame({"qid": queries["qid"][:0], "cid": candidates["cid"][:0],
                           "dist": pd.Series([], dtype="float64")})
     if len(queries) == 0 or len(candidates) == 0:
         return empty
-    qid = queries["qid"].to_numpy(dtype=np.int64)
-    cid = candidates["cid"].to_numpy(dtype=np.int64)
+    qid, cid = queries["qid"].to_numpy(), candidates["cid"].to_numpy()
+    order = pd.factorize(cid, sort=True)[0]
     qv = np.stack(queries["qvec"].to_numpy()).astype(np.float64)
     cv = np.stack(candidates["cvec"].to_numpy()).astype(np.float64)
     out_q, out_c, out_d = [], [], []
@@ -85,7 +94,7 @@ def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
         take = min(k, approx.shape[1])
         if take < approx.shape[1]:
             kth = np.partition(approx, take - 1, axis=1)[:, take - 1:take]
-            slack = 1e-9 * (qq[:, None] + cc.max()) + 1e-12
+            slack = 1e-9 * (qq[:, None] + cc.max()) + (1e-12 if decimals is None else 10.0 ** -decimals)
             keep = approx <= kth + slack
         else:
             keep = np.ones_like(approx, dtype=bool)
@@ -95,8 +104,10 @@ def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
                 continue
             diff = cv[cols] - q[row]
             exact = np.einsum("ij,ij->i", diff, diff)
-            best = np.lexsort((cid[cols], exact))[:take]
-            out_q.append(np.full(best.size, ids[row], dtype=np.int64))
+            if decimals is not None:
+                exact = np.round(exact, decimals)
+            best = np.lexsort((order[cols], exact))[:take]
+            out_q.append(np.repeat(ids[row:row + 1], best.size))
             out_c.append(cid[cols][best])
             out_d.append(exact[best])
     if not out_q:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.text import fold_marks
 from vitalake.operators import chunking, retrieval, terms
-from vitalake.operators.encoders import HashingEncoder
+from vitalake.operators.encoders import HashingEncoder, WordVectorEncoder
 from vitalake.operators.knn import DEFAULT_BLOCK_ROWS, knn_join, knn_self
 from vitalake.plans.layout import Sources, prepare
 from vitalake.session import apply_job_settings
@@ -20,6 +20,8 @@ from vitalake.sources import markdown, tables
 
 ANSWER_K = 15
 SEARCH_K = 3
+# Text distances are compared at this precision, so that equal texts tie whatever the order of their words.
+DISTANCE_DECIMALS = 6
 
 REFUSALS = {
     retrieval.NO_CANDIDATES: "No encuentro información sobre esto en la base de conocimiento.",
@@ -156,6 +158,11 @@ def lemmatize_terms(spark: SparkSession, source_dir: str, lemmas: DataFrame | No
     return terms.lemma_terms(chunks.unionByName(qs), "texto", lemmas)
 
 
+def _chunk_key():
+    """One text per chunk that sorts by file, then chunk number."""
+    return F.concat("archivo", F.lit("\0"), F.lpad(F.col("chunk_no").cast("string"), 10, "0"))
+
+
 def answer(questions: DataFrame, index: DataFrame, vocabulary: DataFrame, bonuses: DataFrame,
            encoder=None, k: int = ANSWER_K, block_rows: int = DEFAULT_BLOCK_ROWS,
            flagged_threshold: float = retrieval.FLAGGED_THRESHOLD,
@@ -163,19 +170,20 @@ def answer(questions: DataFrame, index: DataFrame, vocabulary: DataFrame, bonuse
     """One answer row per question: a cited chunk or one of three refusals.
 
     Status precedence: no_candidates, out_of_domain, below_threshold,
-    answered.  Questions the gate refuses are not searched.
+    answered.  Questions the gate refuses are not searched.  Of equally close
+    chunks, the first by file name and chunk number comes first.
     """
     encoder = encoder or HashingEncoder()
     feats = terms.question_features(questions, vocabulary)
     feats = encoder.encode(feats.withColumn("_qtext", F.lower(F.coalesce("pregunta", F.lit("")))),
                            "_qtext", "qvec").drop("_qtext")
-    idx = index.select(F.xxhash64("archivo", "chunk_no").alias("chunk_id"), "archivo", "chunk_no",
+    idx = index.select(_chunk_key().alias("chunk_id"), "archivo", "chunk_no",
                        "texto", "terminos", "embedding")
     has_index = idx.where(F.col("embedding").isNotNull()).limit(1).count() > 0
     ask = feats.where(~F.col("rechazada") & F.col("qvec").isNotNull())
     cands = knn_join(ask.select(F.col("id_pregunta").alias("qid"), "qvec"),
                      idx.select(F.col("chunk_id").alias("cid"), F.col("embedding").alias("cvec")),
-                     k, block_rows=block_rows)
+                     k, block_rows=block_rows, decimals=DISTANCE_DECIMALS)
     info = idx.select("chunk_id", "archivo", "chunk_no", "texto", "terminos",
                       fold_marks(F.lower("texto")).alias("_folded"))
     qterms = feats.select(F.col("id_pregunta").alias("qid"), F.col("terminos").alias("_qterms"))
@@ -237,3 +245,45 @@ def retrieval_scorecard(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Answer the question set and score it per label."""
     answers = answer_questions(spark, source_dir, out_dir, encoder)
     return scorecard(answers, _questions(spark, source_dir))
+
+
+def _word_vectors(spark: SparkSession, source_dir: str) -> WordVectorEncoder:
+    return WordVectorEncoder(spark.read.parquet(_src(spark, source_dir).path("vectores_termino")))
+
+
+def answer_citations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per knowledge-base file, how many answers cite it and their mean confidence.
+
+    Texts are compared by their word vectors.  Files that are never cited are
+    candidates for a rewrite or for removal.
+    """
+    answers = answer_questions(spark, source_dir, out_dir, _word_vectors(spark, source_dir))
+    cited = (answers.where(F.col("archivo").isNotNull()).groupBy("archivo")
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("confianza").alias("confianza_media")))
+    return (kb_docs(spark, source_dir).select("archivo").join(cited, "archivo", "left")
+            .select("archivo", F.coalesce("_n", F.lit(0).cast("bigint")).alias("citas"), "confianza_media"))
+
+
+def recall_at(index: DataFrame, encoder, ks: tuple[int, ...] = (1, 3, ANSWER_K)) -> DataFrame:
+    """How often a question written in a chunk finds that chunk among its ``k`` nearest.
+
+    A chunk's question runs from its first '¿' to the next '?'.  Questions
+    without a vector take no part.
+    """
+    chunks = index.where(F.col("embedding").isNotNull()).select(_chunk_key().alias("cid"), "texto", F.col("embedding").alias("cvec"))
+    asked = encoder.encode(chunks.select(F.col("cid").alias("qid"), F.regexp_extract("texto", r"¿[^?]*\?", 0).alias("_q"))
+                           .where("_q <> ''"), "_q", "qvec").where(F.col("qvec").isNotNull())
+    near = knn_join(asked, chunks, max(ks), decimals=DISTANCE_DECIMALS)
+    # A question with a vector always has a nearest chunk, so rank 1 counts the questions.
+    found = near.agg(F.count_if(F.col("rank") == 1).alias("preguntas"),
+                     *[F.count_if((F.col("qid") == F.col("cid")) & (F.col("rank") <= k)).alias(f"_{k}") for k in ks])
+    per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_{k}").alias("aciertos")) for k in ks]))
+    return found.select("preguntas", per_k.alias("_r")).select(
+        "_r.k", "preguntas", "_r.aciertos",
+        F.when(F.col("preguntas") > 0, F.col("_r.aciertos") / F.col("preguntas")).cast("double").alias("tasa"))
+
+
+def retrieval_recall(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the search with the questions that the knowledge base itself contains."""
+    encoder = _word_vectors(spark, source_dir)
+    return recall_at(build_kb_index(spark, source_dir, out_dir, encoder), encoder)
