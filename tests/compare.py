@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ("atenciones", "clientes", "eventos_app", "kpi_diario", "kb_archivos", "preguntas",
-          "vocabulario", "bonos_fuente", "embeddings")
+          "vocabulario", "bonos_fuente", "embeddings", "entregas_atencion")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 from tests.conftest import sf_dir
 from vitalake.plans import reference_sql as R
 from vitalake.streaming import events as se
+from vitalake.streaming import late_kpis
 from vitalake.streaming import visits as sv
 
 SF = sf_dir("sf0.01")
@@ -74,3 +75,14 @@ def test_stream_events_and_windows(spark, con, landing, out_dir):
 def test_stream_same_day_pairs(spark, con, landing, out_dir):
     got = sv.stream_same_day_events(spark, landing, out_dir, max_files=2)
     assert_same(rows_of_spark(got), rows_of_duck(con, R.SAME_DAY_PAIRS))
+
+
+def test_days_changed_after_close_whatever_the_order_of_files(spark, con, tmp_path):
+    want = rows_of_duck(con, R.KPI_DAYS_CHANGED_AFTER_CLOSE)
+    assert want
+    assert_same(rows_of_spark(late_kpis.stream_late_kpi_days(spark, SF, str(tmp_path / "whole"))), want)
+    root, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    split_table(SF, f"{root}/entregas_atencion.parquet", "entregas_atencion", 4, first=2)
+    late_kpis.stream_late_kpi_days(spark, root, out, max_files=1)
+    split_table(SF, f"{root}/entregas_atencion.parquet", "entregas_atencion", 4, last=2)
+    assert_same(rows_of_spark(late_kpis.stream_late_kpi_days(spark, root, out, max_files=1)), want)

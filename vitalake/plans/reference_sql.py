@@ -425,3 +425,33 @@ SELECT (SELECT count(*) FROM atenciones) - (SELECT count(*) FROM clean_visits) A
     AS criticos,
   (SELECT count(*) FROM visits_annotated
    WHERE documento_raw IS NOT NULL AND documento_raw <> documento_cliente) AS documentos"""
+
+KPI_DAYS_CHANGED_AFTER_CLOSE = f"""
+WITH deliveries AS (
+  SELECT id_atencion, id_entrega, recibido, CAST(fecha_atencion AS TIMESTAMP) AS visited,
+    coalesce(try_cast(fecha_proceso AS DATE), CAST(CAST(fecha_atencion AS TIMESTAMP) AS DATE)) AS dia,
+    canal_ingreso AS canal, coalesce({_strip('upper(estado)')}, 'DESCONOCIDO') AS estado,
+    CASE WHEN NOT isnan(valor_facturado) THEN valor_facturado END AS valor
+  FROM entregas_atencion
+),
+days AS (SELECT DISTINCT dia AS closed FROM deliveries WHERE dia IS NOT NULL),
+at_close AS (
+  SELECT * FROM days JOIN deliveries ON recibido < closed + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY closed, id_atencion ORDER BY visited DESC NULLS LAST, recibido, id_entrega) = 1
+),
+at_end AS (
+  SELECT * FROM deliveries
+  QUALIFY row_number() OVER (PARTITION BY id_atencion ORDER BY visited DESC NULLS LAST, recibido, id_entrega) = 1
+),
+then_rows AS (SELECT dia, canal, estado, count(*) AS n, sum(valor) AS s FROM at_close WHERE dia = closed GROUP BY ALL),
+now_rows AS (SELECT dia, canal, estado, count(*) AS n, sum(valor) AS s FROM at_end WHERE dia IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(a.dia, b.dia) AS dia, a.n AS n1, b.n AS n2, a.s AS s1, b.s AS s2
+  FROM then_rows a FULL JOIN now_rows b
+    ON a.dia = b.dia AND a.estado = b.estado AND coalesce(a.canal, '-') = coalesce(b.canal, '-')
+)
+SELECT dia AS fecha_proceso,
+  count(*) FILTER (WHERE n1 IS DISTINCT FROM n2 OR (s1 IS NULL) <> (s2 IS NULL) OR abs(s1 - s2) > 0.005) AS grupos,
+  CAST(coalesce(sum(n1), 0) AS BIGINT) AS atenciones_cierre, CAST(coalesce(sum(n2), 0) AS BIGINT) AS atenciones_final,
+  sum(s1) AS facturado_cierre, sum(s2) AS facturado_final
+FROM pairs GROUP BY dia HAVING grupos > 0"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from vitalake.sources.tables import EVENT_SCHEMA, VISIT_TYPES
 from vitalake.sources.warehouse import table_exists
@@ -13,6 +13,17 @@ _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType()}
 VISIT_SCHEMA = StructType([StructField(k, _TYPES[v]) for k, v in VISIT_TYPES.items()]
                           + [StructField("sede", StringType())])
 
+DELIVERY_SCHEMA = StructType([
+    StructField("id_entrega", LongType()),
+    StructField("recibido", TimestampNTZType()),
+    StructField("id_atencion", LongType()),
+    StructField("fecha_atencion", StringType()),
+    StructField("fecha_proceso", StringType()),
+    StructField("valor_facturado", DoubleType()),
+    StructField("estado", StringType()),
+    StructField("canal_ingreso", StringType()),
+])
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -48,3 +59,10 @@ def read_event_stream(spark: SparkSession, path: str, max_files: int | None = No
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return with_arrival_order(reader.parquet(stream_path(spark, path)))
+
+
+def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_path(spark, path))
