@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import documents, prose
 from vitalake.llm.quality_classifier import quality_scores
 from vitalake.llm.quality_rules import judge_quality
@@ -41,6 +43,16 @@ def test_counts_and_verdicts(spark):
     assert kept == {k for k, _ in good} | {None}
 
 
+def test_every_trusted_document_counts(spark):
+    """Among many short texts, each long one has an invented alphabet of its own."""
+    long = [(-k, "".join(c if c == " " else chr(0x1000 + 64 * k + ord(c) % 64) for c in prose(k, 80)))
+            for k in range(1, 41)]
+    short = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("bara keten lovi").alias("text"))
+    docs = short.union(documents(spark, long))
+    judged = judge_quality(docs, docs.select("doc_id")).where("doc_id < 0").collect()
+    assert len(judged) == 40 and all(r.kept for r in judged)
+
+
 def test_rules_without_trusted_documents(spark):
     docs = documents(spark, [(1, prose(1, 80), 7)], "doc_id long, text string, kept int")
     nobody = spark.createDataFrame([], "doc_id long")

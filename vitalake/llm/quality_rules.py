@@ -27,7 +27,6 @@ MIN_RATIO = -0.3
 # Weight of the corpus within the target model, in trigrams: how often a
 # pattern may be missing from the good documents before that counts.
 PRIOR = 1 << 16
-TRUSTED_LIMIT = 20_000
 
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio", "kept")
 
@@ -56,17 +55,16 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["bucket", "corpus", "target"])
 
 
-def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                trusted_limit: int = TRUSTED_LIMIT) -> np.ndarray:
-    """Log-likelihood ratio of each bucket, from all documents and up to
-    ``trusted_limit`` trusted ones (chosen by a hash of their id).
+def ratio_table(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+    """Log-likelihood ratio of each bucket, from all documents and all trusted ones.
 
     Without trusted documents every ratio is zero.
     """
-    few = (trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-           .orderBy(F.xxhash64("id"), "id").limit(trusted_limit).withColumn("trusted", F.lit(True)))
+    good = (trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
+            .withColumn("trusted", F.lit(True)))
+    # Hashing the ids spares sorting the texts.
     flagged = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-               .join(F.broadcast(few), "id", "left")
+               .join(good.hint("shuffle_hash"), "id", "left")
                .select(F.coalesce("trusted", F.lit(False)).alias("trusted"), "text"))
     # One row per bucket, whatever the size of the corpus.
     found = (flagged.mapInArrow(_counts, "bucket int, corpus bigint, target bigint")
