@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 
 from tests.llm.texts import documents, prose
+from vitalake.llm import jobs
+from vitalake.llm.near_duplicates import near_duplicate_groups
 from vitalake.llm.packing import OpenBins, pack_documents
 
 COLUMNS = "doc_id long, text string, source string"
@@ -28,6 +30,19 @@ def test_every_byte_has_one_place_and_copies_lie_apart(spark):
     assert len(bins) <= 1.3 * sum(want.values()) / 1000
 
 
+def test_near_copies_lie_in_different_sequences(spark, tmp_path):
+    rows = [(k, prose(k, 900), "s") for k in range(12)]
+    rows += [(100 + k, text + " fin", "s") for k, text, _ in rows] + [(None, prose(50, 900), "s"), (None, prose(51, 900), "s")]
+    docs = documents(spark, rows, COLUMNS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    group = {r.doc_id: r.component_id for r in near_duplicate_groups(docs.where("doc_id is not null")).collect()}
+    assert len(set(group.values())) < 20
+    got = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    held = Counter((r.bin_id, group[r.doc_id]) for r in got if r.doc_id is not None)
+    assert max(held.values()) == 1
+
+
 def test_the_tightest_compatible_bin_is_taken():
     bins = OpenBins(100, 130)
     assert [bins.place(70, [0]), bins.place(60, [1]), bins.place(50, [129])] == [(0, 0), (1, 0), (2, 0)]

@@ -46,8 +46,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The training sequence and the place in it of every piece of every document."""
-    return packing.pack_documents(_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """The training sequence and the place in it of every piece of every document.
+
+    Near duplicates lie in different sequences.
+    """
+    # The outline stands for the id, so that repeated and null ids stay apart.
+    docs = _table(spark, source_dir, "documents").select(packing.outline().alias("document"), "text")
+    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=3, id_col="document")
+    outlines = groups.select("document.*", F.col("component_id").alias("cluster"))
+    return packing.pack_outlines(outlines).withColumnRenamed("id", "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

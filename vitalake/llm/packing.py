@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITY = 32_768
@@ -98,6 +98,13 @@ def pack_group(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     return pieces[["id", "piece", "start", "size", "bin_id", "position"]]
 
 
+def outline(id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Column:
+    """What packing needs to know of a document: ``id``, ``source``, ``total`` bytes and a ``digest`` of the text."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return F.struct(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
+                    F.octet_length(text).cast("long").alias("total"), F.xxhash64(text).alias("digest"))
+
+
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", cluster: str | None = None) -> DataFrame:
     """Every piece of every document with its bin: ``id``, ``piece``, ``start``,
@@ -109,22 +116,24 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     sources count as one source.  A null or empty text is a piece of size zero
     and takes a place like any other.  Only ids, sizes and hashes are shuffled.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.octet_length(text).cast("long")
-    slim = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
-        (F.xxhash64(text) if cluster is None else F.xxhash64(F.col(cluster), F.isnull(cluster))).alias("cluster"),
-        size.alias("total"))
-    pieces = slim.select(
-        "id", "source", "cluster", "total",
+    outlines = docs.select(outline(id_col, text_col, source_col).alias("document"),
+                           *([] if cluster is None else [F.col(cluster).alias("cluster")]))
+    return pack_outlines(outlines.select("document.*", "document.digest" if cluster is None else "cluster")
+                         .toDF("id", "source", "total", "digest", "cluster"), capacity)
+
+
+def pack_outlines(outlines: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack_documents`` for the fields of ``outline`` and a ``cluster`` of any type."""
+    pieces = outlines.select(
+        "id", "source", "total", "digest", F.xxhash64(F.col("cluster"), F.isnull("cluster")).alias("cluster"),
         F.posexplode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("total") - 1, F.lit(0).cast("long")),
                                 F.lit(capacity).cast("long"))).alias("piece", "start"),
     ).withColumn("size", F.least(F.col("total") - F.col("start"), F.lit(capacity)))
     full = pieces.where(F.col("size") == capacity).select(
-        "id", "piece", "start", "size", F.format_string("full-%s-%s-%d", F.col("id"), F.col("cluster"), "piece").alias("bin_id"),
+        "id", "piece", "start", "size", F.format_string("full-%s-%s-%d", F.col("id"), F.col("digest"), "piece").alias("bin_id"),
         F.lit(0).alias("position"))
     rest = pieces.where(F.col("size") < capacity)
     n_groups = rest.count() // GROUP_PIECES + 1
-    grouped = rest.withColumn("bin_group", F.pmod(F.xxhash64("id", "piece", "cluster"), F.lit(n_groups)))
+    grouped = rest.withColumn("bin_group", F.pmod(F.xxhash64("id", "piece", "digest"), F.lit(n_groups)))
     packed = grouped.groupBy("bin_group").applyInPandas(lambda group: pack_group(group, capacity), PACKED)
     return full.unionByName(packed)
