@@ -33,6 +33,14 @@ def test_every_window_that_is_similar_enough(spark):
     assert {r.start_word for r in got if r.doc_id == 1} == {90}
 
 
+def test_repetitions_back_to_back_are_separate_passages(spark):
+    item = prose(80, 40)
+    edited = " ".join(["otra", *item.split()[1:]])
+    rows = [(1, " ".join([prose(81, 30), item, item, edited, prose(82, 30)])), (2, " ".join([item] * 5))]
+    got = benchmark_passages(documents(spark, rows), documents(spark, [(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start_word) for r in got) == [(1, 30), (1, 70), (1, 110), *((2, 40 * k) for k in range(5))]
+
+
 def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, prose(1, 30))])
     assert benchmark_passages(one, documents(spark, [], "item_id long, text string")).collect() == []

@@ -10,6 +10,7 @@ Windows without any shingle of any item have similarity zero and are skipped.
 
 from __future__ import annotations
 
+import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -121,14 +122,14 @@ def _in_document(words: np.ndarray, hits: dict[int, np.ndarray], sizes: list[Siz
             if alike >= MIN_SIMILARITY:
                 best.setdefault(item, []).append((start, alike, bits))
         for item, found in best.items():
-            # Overlapping windows tell of the same passage; the most similar one stands for it.
-            passage: list[tuple] = []
-            for one in [*found, None]:
-                if passage and (one is None or one[0] >= passage[-1][0] + width):
-                    start, alike, bits = max(passage, key=lambda x: (x[1], -x[2], -x[0]))
+            # The most similar window stands for those that overlap it.  Around the
+            # seam of two repetitions others match too, and overlap one of them.
+            taken: list[int] = []
+            for start, alike, bits in sorted(found, key=lambda x: (-x[1], x[2], x[0])):
+                at = bisect.bisect_left(taken, start)
+                if all(abs(start - other) >= width for other in taken[max(0, at - 1):at + 1]):
+                    taken.insert(at, start)
                     yield group.ids[item], start, width, bits, alike
-                    passage = []
-                passage.append(one)
 
 
 def _search(batches: Iterator[pa.RecordBatch], sizes: list[SizedItems]) -> Iterator[pa.RecordBatch]:
