@@ -38,6 +38,16 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
     assert rows[1].loss_start == rows[1].loss_end
 
 
+def test_digests_count_the_full_text_of_every_example(spark):
+    formatted = chat_format.format_turns(spark.createDataFrame(TURNS, SCHEMA))
+    chosen = formatted.where(F.col("example").isNotNull()).select("conv_id", "example")
+    want = {}
+    for r in chat_format.example_texts(formatted, chosen).collect():
+        want[r.conv_id] = want.get(r.conv_id, 0) + len(r.text)
+    got = {r.conv_id: r.formatted_chars for r in chat_format.conversation_digests(formatted).collect()}
+    assert got == {conv: want.get(conv, 0) for conv in (1, 2, 3, None)}
+
+
 def test_no_turns(spark):
     formatted = chat_format.format_turns(spark.createDataFrame([], SCHEMA))
     assert chat_format.conversation_digests(formatted).collect() == []

@@ -4,8 +4,8 @@ A conversation is written once, turn after turn.  Every assistant turn is the
 target of one example: its context is all text before the turn, and only the
 reply itself is trained on.  Examples of one conversation share their prefix,
 so each names its context by length instead of repeating it; storage grows
-with the conversation, not with its square.  ``example_texts`` writes chosen
-examples out in full.
+with the conversation, not with its square.  ``with_examples`` writes all
+examples out in full, ``example_texts`` chosen ones.
 """
 
 from __future__ import annotations
@@ -62,6 +62,13 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
                          only(F.col("start") + size - len(CLOSE)).alias("loss_end"))
 
 
+def with_examples(formatted: DataFrame) -> DataFrame:
+    """``formatted`` with ``text``, the full text of the turn's example; null where a turn has none."""
+    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (formatted.withColumn("parts", F.collect_list("formatted").over(so_far))
+            .withColumn("text", F.when(F.col("example").isNotNull(), F.array_join("parts", ""))).drop("parts"))
+
+
 def example_texts(formatted: DataFrame, chosen: DataFrame) -> DataFrame:
     """The full text of the examples in ``chosen`` (``conv_id``, ``example``), with their loss spans."""
     targets = formatted.join(chosen, ["conv_id", "example"]).select(
@@ -87,7 +94,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 now, open_row = conv, True
                 n, chars, size, turns, loss = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
             n += 1
-            size += length
+            size += length or 0
             turns.update(f"{role}\n{text}\n".encode())
             if trained is not None:
                 chars += len(trained)
@@ -108,17 +115,18 @@ def _digest_rows(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation, digests of what can be read back from its formatted text.
+    """Per conversation, digests of what can be read back from its turns and examples.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a
     line feed; ``loss_sha256`` and ``loss_chars`` cover the text under the loss
-    masks.  A long conversation streams through one task row by row.
+    masks of the examples, and ``formatted_chars`` counts the examples' full
+    texts.  A long conversation streams through one task row by row.
     """
-    masked = F.substring("formatted", F.col("loss_start") - F.col("start") + 1, F.col("loss_end") - F.col("loss_start"))
-    read = formatted.select(
+    masked = F.substring("example_text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    read = with_examples(formatted).withColumnRenamed("text", "example_text").select(
         F.col("conv_id").cast("long"), "position", unescaped(F.regexp_extract("formatted", TURN, 1)).alias("role"),
         unescaped(F.regexp_extract("formatted", TURN, 2)).alias("text"), unescaped(masked).alias("trained"),
-        F.length("formatted").cast("long").alias("length"))
+        F.length("example_text").cast("long").alias("length"))
     return (read.repartition("conv_id").sortWithinPartitions("conv_id", "position").drop("position")
             .mapInArrow(_digests, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                                   "loss_sha256 string, formatted_chars bigint"))
