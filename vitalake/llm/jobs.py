@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import (decontamination, html_text, language_id, near_duplicates, packing, quality_classifier,
-                          quality_rules, repeated_bytes, repeated_words)
+from vitalake.llm import (collocations, decontamination, html_text, language_id, near_duplicates, packing,
+                          quality_classifier, quality_rules, repeated_bytes, repeated_words, similar_documents)
 from vitalake.sources.tables import table_path
 
 
@@ -86,3 +86,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_pages(_table(spark, source_dir, "pages"))
+
+
+def firm_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The word sequences of each language that belong together most firmly."""
+    return collocations.collocations(_table(spark, source_dir, "documents"), least=30, top=2000)
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document by the word triples it shares with others."""
+    return similar_documents.similar_groups(_table(spark, source_dir, "documents"), shingle_words=3, percent=85)
