@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vitalake.llm import textkit
 
+# Sets on the two sides of a block of comparisons, and matches counted at a time.
+ASKERS, ASKED, MATCHES = 256, 4096, 1 << 22
 # Hash functions, of which BAND in a row make up a band; bits kept of each minimum.
 MINIMA, BAND, BITS = 128, 4, 2
 SIGNATURE = "n_shingles bigint, node bigint, bands array<bigint>, bits array<bigint>"
@@ -102,3 +105,36 @@ def set_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 [pa.array(set_names(hashes, first)),
                  pa.ListArray.from_arrays(first.astype(np.int32), pa.array(hashes.view(np.int64)))],
                 names=["node", "shingles"])
+
+
+def _members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Node, group, shingles and first shingle of every set."""
+    lists = textkit.as_array(table.column("shingles"))
+    first = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+    return (table.column("node").to_numpy(), table.column("root").to_numpy(),
+            lists.flatten().to_numpy(zero_copy_only=False), first)
+
+
+def links_in_block(table: pa.Table, percent: int) -> pa.Table:
+    """``u``, ``v``: for every set that ``asks``, one similar set of each other group among the rest."""
+    node, root, shingles, first = _members(table.filter(table.column("asks")))
+    owner = np.repeat(np.arange(len(node)), np.diff(first))
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner, size = shingles[order], owner[order], np.diff(first)
+    theirs, groups, found, begin = _members(table.filter(pc.invert(table.column("asks"))))
+    low, high = (np.searchsorted(shingles, found, side) for side in ("left", "right"))
+    matches = np.concatenate(([0], np.cumsum(high - low)))
+    links, at = {}, 0
+    while at < len(theirs):
+        end = max(at + 1, int(np.searchsorted(matches[begin], matches[begin[at]] + MATCHES, side="right")) - 1)
+        part = slice(begin[at], begin[end])
+        n = (high - low)[part]
+        where = np.repeat(low[part] - (matches[part] - matches[begin[at]]), n) + np.arange(n.sum())
+        row = np.repeat(np.repeat(np.arange(end - at), np.diff(begin[at:end + 1])), n)
+        common = np.bincount(row * len(node) + owner[where], minlength=(end - at) * len(node)).reshape(end - at, -1)
+        union = np.diff(begin[at:end + 1])[:, None] + size - common
+        for x, y in zip(*np.nonzero((100 * common >= percent * union) & (groups[at:end, None] != root))):
+            links.setdefault((int(y), int(groups[at + x])), int(theirs[at + x]))
+        at = end
+    return pa.table({"u": pa.array([int(node[y]) for y, _ in links], pa.int64()),
+                     "v": pa.array(list(links.values()), pa.int64())})

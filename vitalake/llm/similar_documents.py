@@ -62,6 +62,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(pairs.where(100 * common >= percent * union).select("u", "v"))
 
 
+def _links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups of one band.
+
+    ``apart`` has every member of such a band.  Those outside the band's
+    largest group are compared with all members, in blocks of bounded size.
+    """
+    askers = F.ceil(F.col("rest") / minhash.ASKERS).cast("int")
+    asked = F.ceil(F.col("size") / minhash.ASKED).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.lit(1 << 31))
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    columns = ["band", "node", "root"]
+    first = (apart.where("root <> main").select(*columns, F.lit(True).alias("asks"), asked.alias("n"),
+                                                (own % askers).cast("int").alias("asker"))
+             .select(*columns, "asks", "asker", every(F.col("n")).alias("asked")))
+    second = (apart.select(*columns, F.lit(False).alias("asks"), askers.alias("n"), (own % asked).cast("int").alias("asked"))
+              .select(*columns, "asks", every(F.col("n")).alias("asker"), "asked"))
+    blocks = first.unionByName(second).join(sets, "node")
+    return saved(blocks.groupBy("band", "asker", "asked").applyInArrow(
+        lambda table: minhash.links_in_block(table, percent), "u bigint, v bigint").distinct())
+
+
 def _links(distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``u``, ``v`` that join every group of similar sets."""
     entries = distinct.select("node", F.explode("bands").alias("band"))
@@ -89,15 +113,11 @@ def _links(distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     grouped = saved(members.join(roots, F.col("a.node") == F.col("node"), "left").select(
         "band", "a", F.coalesce("root", "a.node").alias("root")))
     largest = (grouped.groupBy("band", "root").agg(F.count("*").alias("n"))
-               .groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("groups"))
-               .where("groups > 1").select("band", F.col("top.root").alias("main")))
-    apart = saved(grouped.join(largest, "band"))
-    rest = apart.where("root <> main").select("band", "a", "root")
-    others = apart.select("band", F.col("a").alias("b"), F.col("root").alias("other"), "main")
-    across = (rest.join(others, "band").where("root <> other and (other = main or a.node < b.node)")
-              .where(_may_link("a", "b", percent))
-              .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct())
-    return near_centre.unionByName(_linked(across, sets, percent))
+               .groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("size"))
+               .where("size > top.n")
+               .select("band", F.col("top.root").alias("main"), (F.col("size") - F.col("top.n")).alias("rest"), "size"))
+    apart = grouped.join(largest, "band").select("band", F.col("a.node").alias("node"), "root", "main", "rest", "size")
+    return near_centre.unionByName(_links_across(apart, sets, percent))
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
