@@ -36,7 +36,7 @@ def table(spark, conversations):
 def test_tree_of_random_conversations(spark):
     # Invented turns of one or two letters, so that many beginnings are shared.
     pick = random.Random(8)
-    conversations = {c: [(pick.choice("ua"), pick.choice(["é", "b", ""])) for _ in range(pick.choice([1, 2, 3, 7, 8, 21]))]
+    conversations = {c: [(pick.choice("ua"), pick.choice(["é", "b", ""])) for _ in range(pick.choice([1, 2, 3, 7, 8, 33, 70]))]
                      for c in range(60)}
     conversations |= {100 + c: [("u", "x")] * 17 for c in range(9)} | {7: [], 8: []}
     ids = spark.createDataFrame([(c,) for c in [*conversations, 7]], "conv_id long")

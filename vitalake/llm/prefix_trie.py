@@ -4,9 +4,9 @@ Conversations that open with the same turns share a path from the root, so the
 tree shows what a prompt cache or a packed training batch need not repeat.  It
 is built by halving depths: every sequence is cut in the middle, the part above
 the cut gets a name, and the part below is a sequence of its own under that
-name.  All parts of one size are joined in one pass, so a conversation of ``n``
-turns takes ``log2(n)`` passes and is never held in one piece.  Totals go back
-up over the same cuts.
+name.  All parts of one size are merged in one pass, short ones within a row
+and long ones by joins, so no row holds a whole long conversation.  Totals go
+back up over the same cuts.
 """
 
 from __future__ import annotations
@@ -15,12 +15,21 @@ import hashlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.llm import textkit
 from vitalake.llm.storage import saved
 
+# Turns that one row may hold.
+BLOCK = 32
+
+Read = Callable[[str], Column]
+Merge = Callable[[Read, Read], dict[str, Column]]
+
+
 def numbered_turns(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``at`` (from 1), ``last``, ``name`` and ``size`` of every turn, and a row
     ``at`` 0 for the beginning of every conversation.
@@ -29,53 +38,84 @@ def numbered_turns(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     leave the scan.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    name = F.unhex(F.md5(F.concat(F.md5(role), text)))
-    rows = turns.where("conv_id is not null").select(
-        "conv_id", "turn", name.alias("name"), F.octet_length(text).cast("long").alias("size"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "name")
-    told = saved(rows.select("conv_id", F.row_number().over(order).cast("long").alias("at"), "name", "size"))
-    start = F.lit(0).cast("long")
-    lengths = saved(conversations.where("conv_id is not null").select("conv_id", start.alias("at"))
-                    .unionByName(told.select("conv_id", "at")).groupBy("conv_id").agg(F.max("at").alias("last")))
-    begin = lengths.select("conv_id", start.alias("at"), "last", F.unhex(F.md5(F.lit(""))).alias("name"), start.alias("size"))
-    return begin.unionByName(told.join(lengths, "conv_id").select(begin.columns))
-
-
-def _by_halves(rows: DataFrame, below: bool, merge: Callable[[], list[Column]], given: list[str]) -> DataFrame:
-    """Merge the halves of all sequences, from parts of one turn up to whole ones.
-
-    In parts of twice ``span`` turns, each row of one half takes the columns
-    ``given`` of the other half's row next to the cut: rows below the cut if
-    ``below``, else those above.  A conversation leaves as soon as one part
-    holds it.
+    told = turns.where("conv_id is not null").select(
+        "conv_id", F.lit(1).alias("told"), "turn", F.unhex(F.md5(F.concat(F.md5(role), text))).alias("name"),
+        F.octet_length(text).cast("long").alias("size"))
+    begin = (conversations.where("conv_id is not null").select("conv_id").distinct()
+             .select("conv_id", F.lit(0).alias("told"), F.unhex(F.md5(F.lit(""))).alias("name"),
+                     F.lit(0).cast("long").alias("size")))
+    whole = Window.partitionBy("conv_id")
+    return told.unionByName(begin, allowMissingColumns=True).select(
+        "conv_id", (F.row_number().over(whole.orderBy("told", "turn", "name")) - 1).cast("long").alias("at"),
+        (F.count("*").over(whole) - 1).alias("last"), "name", "size")
+
+
+def _halved_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name all beginnings of each part in the last column, half by half."""
+    for batch in batches:
+        parts = batch.column(batch.num_columns - 1)
+        sizes = parts.value_lengths().to_numpy(zero_copy_only=False)
+        first = np.concatenate(([0], np.cumsum(sizes)))
+        names = np.frombuffer(b"".join(parts.flatten().to_pylist()), np.uint64).reshape(-1, 2).copy()
+        k, span = np.arange(first[-1]) - np.repeat(first[:-1], sizes), 1
+        while span < BLOCK:
+            lower = np.flatnonzero(k % (2 * span) >= span)
+            above = lower - k[lower] % span - 1
+            # Each half of a name depends on both halves of the two merged.
+            one, two = names[above], names[lower]
+            names[lower] = textkit.mixed(textkit.mixed(one + np.roll(two, 1, axis=1) * np.uint64(3)) + two)
+            span *= 2
+        named = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(
+            [n.tobytes() for n in names], pa.binary()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], named], names=batch.schema.names)
+
+
+def _named_in_blocks(rows: DataFrame) -> DataFrame:
+    parts = rows.groupBy("conv_id", "last", F.floor(F.col("at") / BLOCK).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "name", "size"))).alias("part"))
+    kind = rows.schema["conv_id"].dataType.simpleString()
+    lists = parts.select("conv_id", "last", "block", F.col("part.size").alias("sizes"), F.col("part.name").alias("names"))
+    named = lists.mapInArrow(
+        _halved_names, f"conv_id {kind}, last bigint, block bigint, sizes array<bigint>, names array<binary>")
+    return named.select("conv_id", "last", "block", "sizes", F.posexplode("names").alias("k", "name")).select(
+        "conv_id", (F.col("block") * BLOCK + F.col("k")).alias("at"), "last", "name", F.get("sizes", F.col("k")).alias("size"))
+
+
+def _by_halves(rows: DataFrame, below: bool, merge: Merge) -> DataFrame:
+    """Merge the halves of all sequences, from parts of ``BLOCK`` turns up to whole ones.
+
+    In parts of twice ``span`` turns, each row of one half is merged with the
+    other half's row next to the cut: rows below the cut if ``below``, else
+    those above.  A conversation leaves as soon as one part holds it.
     """
-    done, span = [], 1
+    rows, done, span = saved(rows), [], BLOCK
     while True:
         done.append(rows.where(F.col("last") < span))
         rows = rows.where(F.col("last") >= span)
         if rows.isEmpty():
             return reduce(DataFrame.unionByName, done)
         part = F.floor(F.col("at") / (2 * span)) * (2 * span)
-        lower = F.col("at") - part >= span
-        edge = F.col("at") - part == (span - 1 if below else span)
-        cut = rows.where(edge).select("conv_id", part.alias("part"), *[F.col(c).alias(f"{c}_there") for c in given])
-        taking = lower if below else ~lower
-        merged = (rows.where(taking).withColumn("part", part).join(cut, ["conv_id", "part"], "left")
-                  .select(*[c for c in rows.columns if c not in given], *merge()))
+        taking = (F.col("at") - part >= span) == below
+        given = merge(F.col, lambda c: F.col(f"there.{c}"))
+        cut = rows.where(F.col("at") - part == (span - 1 if below else span)).select(
+            "conv_id", part.alias("part"), F.struct(*[c for c in rows.columns if c != "conv_id"]).alias("there"))
+        merged = rows.where(taking).withColumn("part", part).join(cut, ["conv_id", "part"], "left").select(
+            *[F.when(F.col("there").isNotNull(), given[c]).otherwise(F.col(c)).alias(c) if c in given else c
+              for c in rows.columns])
         rows = saved(rows.where(~taking).unionByName(merged))
         span *= 2
 
 
 def name_beginnings(rows: DataFrame) -> DataFrame:
     """Let ``name`` stand for all turns up to and including the row's own."""
-    both = F.unhex(F.md5(F.concat("name_there", "name")))
-    return _by_halves(rows, True, lambda: [both.alias("name")], ["name"])
+    return _by_halves(_named_in_blocks(rows), True, lambda here, there: {"name": F.unhex(F.md5(F.concat(there("name"), here("name"))))})
 
 
 def sum_to_the_end(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add to each row's ``columns`` those of all later turns of its conversation."""
-    return _by_halves(rows, False, lambda: [
-        (F.col(c) + F.coalesce(f"{c}_there", F.lit(0))).alias(c) for c in columns], columns)
+    later = Window.partitionBy("conv_id", F.floor(F.col("at") / BLOCK)).orderBy(F.desc("at"))
+    sums = {c: F.sum(c).over(later) for c in columns}
+    return _by_halves(rows.withColumns(sums), False, lambda here, there: {c: here(c) + there(c) for c in columns})
 
 
 def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +157,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     ``ends_sha256``    digest of the conversations that end here
     """
     known = turns.select("conv_id") if conversations is None else conversations.select("conv_id")
-    rows = saved(name_beginnings(saved(numbered_turns(turns, known))))
+    rows = saved(name_beginnings(numbered_turns(turns, known)))
     # A beginning belongs to its smallest conversation; every row of the tree
     # is then also one row of one conversation.
     nodes = saved(rows.groupBy("name").agg(
@@ -132,7 +172,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     own = placed.select("conv_id", "at", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
                         ((F.col("n_convs") - 1) * F.col("size")).alias("saved_tokens"))
     begun = rows.drop("size").join(own, ["conv_id", "at"], "left").fillna(0, ["n_leaves", "saved_tokens"])
-    totals = sum_to_the_end(saved(begun), ["n_leaves", "saved_tokens"]).groupBy("name").agg(
+    totals = sum_to_the_end(begun, ["n_leaves", "saved_tokens"]).groupBy("name").agg(
         F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
 
     ends = (rows.where("at = last").select("name", "conv_id").repartition("name")
