@@ -13,6 +13,11 @@ PAGES = [
      f"{LONG} uno dos enlace c d"),
     (f"<script>var t='</p><p>no';</script><style>p{{}}</style><p>{LONG}<!-- <p>no -->", LONG),
     (f"<div><div><p>{LONG}</p></div><div><p>{LONG}</p></div></div><aside>lado</aside>", f"{LONG} {LONG}"),
+    (f"<div><section>{f'<p>{LONG}</p>' * 10}</section><section><p>Fin breve.</p></section></div>", f"{' '.join([LONG] * 10)} Fin breve."),
+    (f"<article><h1>Un título</h1><div><p>{LONG}</p></div></article>", f"Un título {LONG}"),
+    (f"<div><p>{LONG}</p><div class='social-policy'><p>{LONG}</p></div></div>", f"{LONG} {LONG}"),
+    (f"<div><p>{LONG}</p><div class='social-feed-x'><a href=a>uno</a> <a href=b>dos</a></div></div>", LONG),
+    (f"""<div><p class="a"">{LONG}</p><p title='x > y'>dos</p><p id='z>tres</p></div>""", f"{LONG} dos tres"),
     ("solo texto", "solo texto"), (None, ""), ("", ""), ("<nav>menú</nav>", ""), ("<p>corta", "corta"), ("<p>corta</p", "corta"),
 ]
 

@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and its commas and passes them on to
 the elements around it, less at each level.  An element's points count less the
-more of its text is links.  The best element is the article; siblings that
-score well too belong to it.
+more of its text is links.  The best element and the siblings around it are
+the article, or all of the ``<article>`` or ``<main>`` that they lie in; only
+siblings that are mostly links stay out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ UNWANTED_WORDS = frozenset((
     "consent", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "header", "masthead",
     "share", "sharing", "social", "related", "recommended", "newsletter", "subscribe", "signup", "login", "popup",
     "modal", "overlay", "widget", "toolbar", "pagination", "pager", "alert"))
+# Words that only say where or how such an element stands, as in "site-header".
+STRUCTURE = frozenset((
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "column", "container", "content", "desktop",
+    "global", "group", "icons", "inner", "items", "layout", "left", "links", "list", "main", "mobile", "outer", "page",
+    "panel", "posts", "primary", "right", "row", "secondary", "section", "site", "slot", "thread", "top", "unit", "wrap",
+    "wrapper")) | UNWANTED_WORDS
 # A class such as "has-sidebar" describes what surrounds the element.
 DESCRIBING = frozenset(("has", "with", "no", "without", "is", "show", "hide"))
 NEVER_UNWANTED = frozenset(("html", "body", "main", "article"))
@@ -47,13 +54,13 @@ SCOPES = frozenset(("ul", "ol", "dl", "table"))
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|title|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*(?:"[^"]*"|'[^']*')|[^>=]+|=)*+)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""", re.X | re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-SIBLING_SHARE = 0.2
 LEVELS = 4
+MOSTLY_LINKS = 0.5
 
 
 @dataclass
@@ -61,17 +68,20 @@ class Element:
     tag: str
     parent: int
     unwanted: bool
+    doubtful: bool = False
     points: float = 0.0
     letters: int = 0
     linked: int = 0
     pieces: list[str] = field(default_factory=list)
 
 
-def _unwanted(tag: str, rest: str) -> bool:
+def _unwanted(tag: str, rest: str) -> bool | None:
+    """Whether an element is no part of an article; None if its links must tell."""
     if tag in UNWANTED_TAGS:
         return True
     if not rest or tag in NEVER_UNWANTED:
         return False
+    found: bool | None = False
     for name, value in ATTRIBUTE.findall(rest):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "role" and value.lower() in UNWANTED_ROLES:
@@ -82,8 +92,10 @@ def _unwanted(tag: str, rest: str) -> bool:
             for one in value.split():
                 words = [w.lower() for w in WORD.findall(one)]
                 if words and words[0] not in DESCRIBING and not UNWANTED_WORDS.isdisjoint(words):
-                    return True
-    return False
+                    if STRUCTURE.issuperset(words):
+                        return True
+                    found = None
+    return found
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -139,7 +151,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     now = tree[up].parent
                 up = tree[up].parent
             if not token["rest"].endswith("/"):
-                tree.append(Element(tag, now, tree[now].unwanted or _unwanted(tag, token["rest"])))
+                judged = _unwanted(tag, token["rest"])
+                tree.append(Element(tag, now, tree[now].unwanted or judged is True, judged is None))
                 now = len(tree) - 1
     say(page[at:])
     close_block()
@@ -151,6 +164,17 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     tree, blocks = parse(page)
+    if not blocks:
+        return ""
+    letters, linked = [e.letters for e in tree], [e.linked for e in tree]
+    for k in range(len(tree) - 1, 0, -1):
+        letters[tree[k].parent] += letters[k]
+        linked[tree[k].parent] += linked[k]
+    links = [b / a if a else 0.0 for a, b in zip(letters, linked)]
+    dropped = [False] * len(tree)
+    for k, one in enumerate(tree):
+        dropped[k] = one.doubtful and links[k] > MOSTLY_LINKS or k > 0 and dropped[one.parent]
+    blocks = [(at, words) for at, words in blocks if not dropped[at]]
     if not blocks:
         return ""
     for at, words in blocks:
@@ -161,20 +185,15 @@ def main_text(page: str | None) -> str:
                 break
             tree[up].points += points / (1, 2, 6, 12)[level]
             up = tree[up].parent
-    for one in reversed(tree[1:]):
-        tree[one.parent].letters += one.letters
-        tree[one.parent].linked += one.linked
-    score = [e.points * (1 - e.linked / e.letters) if e.letters else 0.0 for e in tree]
-    best = max(range(len(tree)), key=lambda k: (score[k], -k))
-    kept = {best}
-    for k, one in enumerate(tree):
-        if one.parent == tree[best].parent and k and k != best and one.letters:
-            few_links = one.linked / one.letters < 0.25
-            if score[k] >= max(10, SIBLING_SHARE * score[best]) or one.tag == "p" and few_links and one.letters > 80:
-                kept.add(k)
+    best = max(range(len(tree)), key=lambda k: (tree[k].points * (1 - links[k]), -k))
+    around = best
+    while around > 0 and tree[around].tag not in ("article", "main"):
+        around = tree[around].parent
+    whole = around if around > 0 else max(tree[best].parent, 0)
     inside = [False] * len(tree)
     for k, one in enumerate(tree):
-        inside[k] = k in kept or one.parent >= 0 and inside[one.parent]
+        beside = one.parent == whole and k != best and whole != around and links[k] > MOSTLY_LINKS
+        inside[k] = k == whole or k > 0 and inside[one.parent] and not beside
     return " ".join(words for at, words in blocks if inside[at])
 
 
