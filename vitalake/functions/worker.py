@@ -115,3 +115,19 @@ def block_knn(queries: pd.DataFrame, candidates: pd.DataFrame, k: int,
     return pd.DataFrame({"qid": np.concatenate(out_q),
                          "cid": np.concatenate(out_c),
                          "dist": np.concatenate(out_d)})
+
+
+def add_products(places, values, basis: np.ndarray, total: np.ndarray, rows_at_once: int = 4096) -> None:
+    """Add ``r (r . basis)`` to ``total`` for every sparse row ``r``.
+
+    ``places`` and ``values`` are Arrow lists, one per row; no row is empty.
+    """
+    for start in range(0, len(places), rows_at_once):
+        at, value = places[start:start + rows_at_once], values[start:start + rows_at_once]
+        first = np.concatenate(([0], np.cumsum(at.value_lengths().to_numpy(zero_copy_only=False))))
+        place, number = at.flatten().to_numpy(), value.flatten().to_numpy()
+        seen = np.add.reduceat(basis[place] * number[:, None], first[:-1], axis=0)
+        spread = np.repeat(seen, np.diff(first), axis=0) * number[:, None]
+        order = np.argsort(place, kind="stable")
+        cuts = np.flatnonzero(np.concatenate(([True], np.diff(place[order]) > 0)))
+        total[place[order][cuts]] += np.add.reduceat(spread[order], cuts, axis=0)

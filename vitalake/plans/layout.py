@@ -76,6 +76,10 @@ class Outputs:
     def kb_index(self) -> str:
         return f"{self.root}/indice_kb"
 
+    @property
+    def word_vectors(self) -> str:
+        return f"{self.root}/vectores_aprendidos"
+
     def scratch(self, name: str) -> str:
         return f"{self.root}/trabajo/{name}"
 
