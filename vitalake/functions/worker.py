@@ -131,3 +131,17 @@ def add_products(places, values, basis: np.ndarray, total: np.ndarray, rows_at_o
         order = np.argsort(place, kind="stable")
         cuts = np.flatnonzero(np.concatenate(([True], np.diff(place[order]) > 0)))
         total[place[order][cuts]] += np.add.reduceat(spread[order], cuts, axis=0)
+
+
+def nearest_pivots(frame: pd.DataFrame, pivots: dict[int, np.ndarray], chunk: int = 1024) -> pd.DataFrame:
+    """Add the nearest pivot of the same length, ``_cell``, and its distance, ``_reach``, to vectors ``_vec``."""
+    cell, reach = np.zeros(len(frame), np.int32), np.zeros(len(frame))
+    for dim, rows in frame.groupby("_dim").indices.items():
+        points = pivots[int(dim)]
+        for start in range(0, len(rows), chunk):
+            at = rows[start:start + chunk]
+            vectors = np.array([frame["_vec"].iat[i] for i in at], np.float64).reshape(len(at), int(dim))
+            products = vectors @ points.T
+            cell[at] = np.argmin((points ** 2).sum(axis=1) - 2 * products, axis=1)
+            reach[at] = np.sqrt(((vectors - points[cell[at]]) ** 2).sum(axis=1))
+    return frame.assign(_cell=cell, _reach=reach)
