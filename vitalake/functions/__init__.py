@@ -2,8 +2,9 @@
 
 from pyspark import cloudpickle
 
-from vitalake.functions import worker
+from vitalake.functions import automaton, spanish, worker
 
 # Ship the task-side helpers by value, so Python workers need not have the
 # package installed.
-cloudpickle.register_pickle_by_value(worker)
+for helpers in (automaton, spanish, worker):
+    cloudpickle.register_pickle_by_value(helpers)

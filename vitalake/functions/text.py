@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from vitalake.functions import worker
+from vitalake.functions import spanish, worker
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # four information separators U+001C..U+001F.
@@ -72,6 +72,16 @@ def _fold_tokens_nfd(values: pd.Series) -> pd.Series:
     return worker.fold_token_series(values, "NFD")
 
 
+@pandas_udf(ArrayType(StringType()))
+def _stem_tokens(values: pd.Series) -> pd.Series:
+    return values.map(lambda words: None if words is None else [w and spanish.stem(w) for w in words])
+
+
+def stem_tokens(c: Column) -> Column:
+    """The Spanish stem of each lower-case word of an array."""
+    return _stem_tokens(c)
+
+
 def fold_compat(c: Column) -> Column:
     """NFKD, then drop combining characters (cleaning's accent removal)."""
     return _fold_nfkd(c)

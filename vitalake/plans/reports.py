@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.text import canonical_city, repair_latin1_mojibake
 from vitalake.operators import analytics, follow_up
+from vitalake.operators.city_names import spelling_proposals
 from vitalake.plans.layout import LazyInputs, utc_now
 from pyspark.sql import functions as F
 
@@ -146,6 +147,16 @@ def repair_city_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
                     canonical_city(F.col("reparada")).alias("ciudad_limpia")))
 
 
+def cleaned_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The canonical city of every row of the client register."""
+    return LazyInputs(spark, source_dir).clients().select("ciudad")
+
+
+def city_spelling(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Rare city names of the register, and the frequent name that each may stand for."""
+    return spelling_proposals(cleaned_cities(spark, source_dir), share)
+
+
 def approx_distinct_clients_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_distinct_clients_daily(LazyInputs(spark, source_dir).staging())
 

@@ -61,33 +61,33 @@ def content_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return terms.content_terms(markdown_chunks(spark, source_dir))
 
 
-def _questions(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_questions(spark, _src(spark, source_dir).path("preguntas"))
 
 
-def _vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(_src(spark, source_dir).path("vocabulario"))
 
 
 def question_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word set of each question."""
-    return terms.question_terms(_questions(spark, source_dir))
+    return terms.question_terms(read_questions(spark, source_dir))
 
 
 def domain_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Domain-vocabulary terms of each question."""
-    return terms.domain_terms(_questions(spark, source_dir), _vocabulary(spark, source_dir))
+    return terms.domain_terms(read_questions(spark, source_dir), read_vocabulary(spark, source_dir))
 
 
 def noise_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the off-topic gate refuses each question."""
-    return terms.noise_gate(_questions(spark, source_dir), _vocabulary(spark, source_dir))
+    return terms.noise_gate(read_questions(spark, source_dir), read_vocabulary(spark, source_dir))
 
 
 def gate_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per question label: questions, refusals by the gate and the refusal rate."""
-    q = _questions(spark, source_dir)
-    gate = terms.noise_gate(q, _vocabulary(spark, source_dir))
+    q = read_questions(spark, source_dir)
+    gate = terms.noise_gate(q, read_vocabulary(spark, source_dir))
     j = q.select("id_pregunta", "tipo").join(gate, "id_pregunta")
     return (j.groupBy("tipo")
             .agg(F.count(F.lit(1)).alias("preguntas"), F.count_if("rechazada").alias("rechazadas"))
@@ -141,21 +141,30 @@ def embed_chunks(spark: SparkSession, source_dir: str, encoder=None) -> DataFram
         F.lit("chunk").alias("fuente"),
         F.concat_ws("#", "archivo", F.col("chunk_no").cast("string")).alias("clave"),
         F.col("texto"))
-    qs = _questions(spark, source_dir).select(
+    qs = read_questions(spark, source_dir).select(
         F.lit("pregunta").alias("fuente"), F.col("id_pregunta").cast("string").alias("clave"),
         F.lower(F.coalesce("pregunta", F.lit(""))).alias("texto"))
     return encoder.encode(chunks.unionByName(qs), "texto", "embedding")
 
 
-def lemmatize_terms(spark: SparkSession, source_dir: str, lemmas: DataFrame | None = None) -> DataFrame:
-    """Lemma sets of every chunk and every question."""
+def _all_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``fuente``, ``clave``, ``texto`` of every chunk and every question."""
     chunks = markdown_chunks(spark, source_dir).select(
         F.lit("chunk").alias("fuente"),
         F.concat_ws("#", "archivo", F.col("chunk_no").cast("string")).alias("clave"), "texto")
-    qs = _questions(spark, source_dir).select(
+    return chunks.unionByName(read_questions(spark, source_dir).select(
         F.lit("pregunta").alias("fuente"), F.col("id_pregunta").cast("string").alias("clave"),
-        F.col("pregunta").alias("texto"))
-    return terms.lemma_terms(chunks.unionByName(qs), "texto", lemmas)
+        F.col("pregunta").alias("texto")))
+
+
+def lemmatize_terms(spark: SparkSession, source_dir: str, lemmas: DataFrame | None = None) -> DataFrame:
+    """Lemma sets of every chunk and every question."""
+    return terms.lemma_terms(_all_texts(spark, source_dir), "texto", lemmas)
+
+
+def word_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word families of every chunk and every question, so that their word forms match."""
+    return terms.word_families(_all_texts(spark, source_dir), "texto")
 
 
 def _chunk_key():
@@ -163,6 +172,11 @@ def _chunk_key():
     return F.concat("archivo", F.lit("\0"), F.lpad(F.col("chunk_no").cast("string"), 10, "0"))
 
 
+def keyed_chunks(chunks: DataFrame) -> DataFrame:
+    """Chunks with ``chunk_id``, which sorts by file, then chunk number."""
+    return chunks.select(_chunk_key().alias("chunk_id"), "archivo", "chunk_no", "texto")
+
+
 def answer(questions: DataFrame, index: DataFrame, vocabulary: DataFrame, bonuses: DataFrame,
            encoder=None, k: int = ANSWER_K, block_rows: int = DEFAULT_BLOCK_ROWS,
            flagged_threshold: float = retrieval.FLAGGED_THRESHOLD,
@@ -223,7 +237,7 @@ def answer_questions(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Build the index, then answer every question of the question table."""
     index = build_kb_index(spark, source_dir, out_dir, encoder)
     src = _src(spark, source_dir)
-    return answer(_questions(spark, source_dir), index, _vocabulary(spark, source_dir),
+    return answer(read_questions(spark, source_dir), index, read_vocabulary(spark, source_dir),
                   spark.read.parquet(src.path("bonos_fuente")), encoder, k)
 
 
@@ -244,10 +258,11 @@ def retrieval_scorecard(spark: SparkSession, source_dir: str, out_dir: str | Non
                         encoder=None) -> DataFrame:
     """Answer the question set and score it per label."""
     answers = answer_questions(spark, source_dir, out_dir, encoder)
-    return scorecard(answers, _questions(spark, source_dir))
+    return scorecard(answers, read_questions(spark, source_dir))
 
 
-def _word_vectors(spark: SparkSession, source_dir: str) -> WordVectorEncoder:
+def stored_encoder(spark: SparkSession, source_dir: str) -> WordVectorEncoder:
+    """An encoder with the word vectors of ``vectores_termino``."""
     return WordVectorEncoder(spark.read.parquet(_src(spark, source_dir).path("vectores_termino")))
 
 
@@ -257,7 +272,7 @@ def answer_citations(spark: SparkSession, source_dir: str, out_dir: str | None =
     Texts are compared by their word vectors.  Files that are never cited are
     candidates for a rewrite or for removal.
     """
-    answers = answer_questions(spark, source_dir, out_dir, _word_vectors(spark, source_dir))
+    answers = answer_questions(spark, source_dir, out_dir, stored_encoder(spark, source_dir))
     cited = (answers.where(F.col("archivo").isNotNull()).groupBy("archivo")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("confianza").alias("confianza_media")))
     return (kb_docs(spark, source_dir).select("archivo").join(cited, "archivo", "left")
@@ -285,5 +300,5 @@ def recall_at(index: DataFrame, encoder, ks: tuple[int, ...] = (1, 3, ANSWER_K))
 
 def retrieval_recall(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the search with the questions that the knowledge base itself contains."""
-    encoder = _word_vectors(spark, source_dir)
+    encoder = stored_encoder(spark, source_dir)
     return recall_at(build_kb_index(spark, source_dir, out_dir, encoder), encoder)

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.operators import word_vectors
+from vitalake.operators import lexical_search, terms, word_vectors
 from vitalake.operators.encoders import WordVectorEncoder, text_words
+from vitalake.operators.knn import knn_join
+from vitalake.operators.mentions import term_mentions
 from vitalake.plans import retrieval_jobs
 from vitalake.plans.layout import prepare
 
@@ -24,3 +26,34 @@ def train_word_vectors(spark: SparkSession, source_dir: str, out_dir: str | None
 def learned_encoder(spark: SparkSession, source_dir: str, out_dir: str | None = None, dim: int = 64) -> WordVectorEncoder:
     """An encoder for chunks and questions with vectors learned from the knowledge base."""
     return WordVectorEncoder(word_vectors.for_search(train_word_vectors(spark, source_dir, out_dir, dim)))
+
+
+def hybrid_search(spark: SparkSession, source_dir: str, k: int = retrieval_jobs.ANSWER_K) -> DataFrame:
+    """The ``k`` best chunks of every question, by its words and by its word vectors together."""
+    chunks = retrieval_jobs.keyed_chunks(retrieval_jobs.markdown_chunks(spark, source_dir))
+    questions = retrieval_jobs.read_questions(spark, source_dir)
+    by_words = lexical_search.ranked_by_words(questions, chunks, k)
+    encoder = retrieval_jobs.stored_encoder(spark, source_dir)
+    by_meaning = knn_join(encoder.encode(questions, "pregunta", "qvec").select(F.col("id_pregunta").alias("qid"), "qvec"),
+                          encoder.encode(chunks, "texto", "cvec").select(F.col("chunk_id").alias("cid"), "cvec"),
+                          k, decimals=retrieval_jobs.DISTANCE_DECIMALS)
+    fused = lexical_search.fused_ranks(by_words, by_meaning.select(
+        F.col("qid").alias("id_pregunta"), F.col("cid").alias("chunk_id"), F.col("rank").alias("puesto")), k)
+    scores = lexical_search.word_scores(questions, chunks, fused.select("id_pregunta", "chunk_id"))
+    return (fused.join(scores, ["id_pregunta", "chunk_id"], "left")
+            .join(chunks.select("chunk_id", "archivo", "chunk_no"), "chunk_id")
+            .select("id_pregunta", "rango", "archivo", "chunk_no", F.coalesce("lexico", F.lit(0.0)).alias("lexico"), "puntaje"))
+
+
+def topic_coverage(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per domain term: questions about it, those without an answer, and what the knowledge base says."""
+    vocabulary = retrieval_jobs.read_vocabulary(spark, source_dir)
+    answers = retrieval_jobs.answer_questions(spark, source_dir, out_dir, retrieval_jobs.stored_encoder(spark, source_dir))
+    asked = (retrieval_jobs.domain_terms(spark, source_dir).join(answers.select("id_pregunta", "archivo"), "id_pregunta")
+             .select(F.explode("terminos").alias("termino"), "archivo"))
+    asked = asked.groupBy("termino").agg(F.count("*").alias("preguntas"), F.count_if(F.col("archivo").isNull()).alias("sin_cita"))
+    topics = vocabulary.where(F.col("lista") == terms.DOMAIN).select("termino")
+    said = term_mentions(retrieval_jobs.markdown_chunks(spark, source_dir), topics).groupBy("termino").agg(
+        F.sum("menciones").alias("menciones"), F.count("*").alias("chunks"), F.countDistinct("archivo").alias("archivos"))
+    return topics.join(asked, "termino", "left").join(said, "termino", "left").fillna(
+        0, ["preguntas", "sin_cita", "menciones", "chunks", "archivos"])
