@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.texts import documents, prose
 from vitalake.llm import jobs
 from vitalake.llm.near_duplicates import near_duplicate_groups
-from vitalake.llm.packing import OpenBins, pack_documents
+from vitalake.llm.packing import OpenBins, pack_documents, piece_texts
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -43,6 +45,21 @@ def test_near_copies_lie_in_different_sequences(spark, tmp_path):
     assert max(held.values()) == 1
 
 
+def test_pieces_join_to_whole_texts(spark):
+    rows = [(1, "ñandú 日本語 🙂" * 40, "s"), (2, "🙂" * 100, "s"), (3, "x" * 128, None), (4, "x" * 62, "s"), (5, None, "s"),
+            (6, "á" * 300, "s"), (6, "é" * 301, "s"), (None, "aü" * 90, "s"), (7, "é" * 32, "t"), (7, "é" * 32, "t")]
+    docs = documents(spark, rows, COLUMNS)
+    got = piece_texts(pack_documents(docs, capacity=64).withColumnRenamed("id", "doc_id"), docs).collect()
+    assert all(len(r.text.encode()) == r.size <= 64 for r in got)
+    joined = defaultdict(dict)
+    for r in got:
+        joined[r.doc_id, r.digest][r.piece] = r.text
+    texts = {(key[0], "".join(parts[k] for k in range(len(parts)))) for key, parts in joined.items()}
+    assert texts == {(i, t or "") for i, t, _ in rows}
+    with pytest.raises(ValueError):
+        pack_documents(docs, capacity=3)
+
+
 def test_the_tightest_compatible_bin_is_taken():
     bins = OpenBins(100, 130)
     assert [bins.place(70, [0]), bins.place(60, [1]), bins.place(50, [129])] == [(0, 0), (1, 0), (2, 0)]

@@ -22,7 +22,10 @@ CAPACITY = 32_768
 GROUP_PIECES = 8_000
 PROBE = 64
 
-PACKED = "id bigint, piece int, start bigint, size bigint, bin_id string, position int"
+# Longest letter of UTF-8, in bytes.
+LETTER = 4
+
+PACKED = "id bigint, digest bigint, piece int, start bigint, size bigint, bin_id string, position int"
 
 
 class OpenBins:
@@ -95,45 +98,81 @@ def pack_group(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     pieces["bin"], pieces["offset"] = zip(*placed)
     pieces["position"] = pieces.groupby("bin")["offset"].rank(method="first").astype(int) - 1
     pieces["bin_id"] = pieces["bin_group"].astype(str) + "-" + pieces["bin"].astype(str)
-    return pieces[["id", "piece", "start", "size", "bin_id", "position"]]
+    return pieces[["id", "digest", "piece", "start", "size", "bin_id", "position"]]
+
+
+def _piece_starts(data: Column, total: Column, capacity: int) -> Column:
+    """Where the pieces of a text begin: every ``capacity`` bytes, moved back to the start of a letter."""
+    def next_start(starts: Column, _: Column) -> Column:
+        cut = F.element_at(starts, -1) + capacity
+        within = [F.hex(F.substring(data, (cut - back + 1).cast("int"), F.lit(1))).between("80", "BF")
+                  for back in range(LETTER - 1)]
+        back = F.when(~within[0], 0).when(~within[1], 1).when(~within[2], 2).otherwise(3)
+        return F.when(cut < total, F.concat(starts, F.array(cut - back))).otherwise(starts)
 
+    most = F.floor(total / (capacity - LETTER + 1)).cast("int")
+    first = F.array(F.lit(0).cast("long"))
+    return F.when(total <= capacity, first).otherwise(F.aggregate(F.sequence(F.lit(0), most), first, next_start))
 
-def outline(id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Column:
-    """What packing needs to know of a document: ``id``, ``source``, ``total`` bytes and a ``digest`` of the text."""
+
+def outline(id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+            capacity: int = CAPACITY) -> Column:
+    """What packing needs to know of a document: ``id``, ``source``, ``total``
+    bytes, a ``digest`` of the text and the ``starts`` of its pieces."""
+    if capacity < LETTER:
+        raise ValueError(f"a sequence must hold {LETTER} bytes at least")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    total = F.octet_length(text).cast("long")
+    # The bytes are taken once, not once a piece.
+    starts = F.transform(F.array(text.cast("binary")), lambda data: _piece_starts(data, total, capacity))[0]
     return F.struct(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
-                    F.octet_length(text).cast("long").alias("total"), F.xxhash64(text).alias("digest"))
+                    total.alias("total"), F.xxhash64(text).alias("digest"), starts.alias("starts"))
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", cluster: str | None = None) -> DataFrame:
-    """Every piece of every document with its bin: ``id``, ``piece``, ``start``,
-    ``size``, ``bin_id``, ``position``.
+    """Every piece of every document with its bin: ``id``, ``digest``, ``piece``,
+    ``start``, ``size``, ``bin_id``, ``position``.
 
     Sizes are UTF-8 bytes.  A document longer than ``capacity`` is cut into
-    pieces; its full pieces fill bins of their own.  ``cluster`` names the
+    pieces, always between letters; its full pieces fill bins of their own.
+    ``digest`` tells the texts of a repeated id apart.  ``cluster`` names the
     column with the duplicate cluster; by default equal texts form one.  Null
     sources count as one source.  A null or empty text is a piece of size zero
     and takes a place like any other.  Only ids, sizes and hashes are shuffled.
     """
-    outlines = docs.select(outline(id_col, text_col, source_col).alias("document"),
+    outlines = docs.select(outline(id_col, text_col, source_col, capacity).alias("document"),
                            *([] if cluster is None else [F.col(cluster).alias("cluster")]))
-    return pack_outlines(outlines.select("document.*", "document.digest" if cluster is None else "cluster")
-                         .toDF("id", "source", "total", "digest", "cluster"), capacity)
+    named = F.col("document.digest" if cluster is None else "cluster").alias("cluster")
+    return pack_outlines(outlines.select("document.*", named), capacity)
 
 
 def pack_outlines(outlines: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pack_documents`` for the fields of ``outline`` and a ``cluster`` of any type."""
     pieces = outlines.select(
         "id", "source", "total", "digest", F.xxhash64(F.col("cluster"), F.isnull("cluster")).alias("cluster"),
-        F.posexplode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("total") - 1, F.lit(0).cast("long")),
-                                F.lit(capacity).cast("long"))).alias("piece", "start"),
-    ).withColumn("size", F.least(F.col("total") - F.col("start"), F.lit(capacity)))
-    full = pieces.where(F.col("size") == capacity).select(
-        "id", "piece", "start", "size", F.format_string("full-%s-%s-%d", F.col("id"), F.col("digest"), "piece").alias("bin_id"),
+        "starts", F.posexplode("starts").alias("piece", "start"),
+    ).withColumn("size", F.coalesce(F.get("starts", F.col("piece") + 1), "total") - F.col("start")).drop("starts")
+    # A piece with less room beside it than a letter may need is full.
+    is_full = F.col("size") > capacity - LETTER
+    full = pieces.where(is_full).select(
+        "id", "digest", "piece", "start", "size", F.format_string("full-%s-%s-%d", F.col("id"), F.col("digest"), "piece").alias("bin_id"),
         F.lit(0).alias("position"))
-    rest = pieces.where(F.col("size") < capacity)
+    rest = pieces.where(~is_full)
     n_groups = rest.count() // GROUP_PIECES + 1
     grouped = rest.withColumn("bin_group", F.pmod(F.xxhash64("id", "piece", "digest"), F.lit(n_groups)))
     packed = grouped.groupBy("bin_group").applyInPandas(lambda group: pack_group(group, capacity), PACKED)
     return full.unionByName(packed)
+
+
+def piece_texts(packed: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``packed`` with the ``text`` of every piece, read from the documents that were packed.
+
+    The texts of one ``bin_id`` in order of ``position`` are a training sequence.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = (docs.select(F.col(id_col).cast("long").alias("of_id"), F.xxhash64(text).alias("of_digest"),
+                         text.cast("binary").alias("data")).dropDuplicates(["of_id", "of_digest"]))
+    same = F.col(id_col).eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of_digest"))
+    piece = F.substring("data", (F.col("start") + 1).cast("int"), F.col("size").cast("int")).cast("string")
+    return packed.join(texts, same).select(*packed.columns, piece.alias("text"))
