@@ -1,6 +1,10 @@
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from tests.llm.texts import documents
+from vitalake.llm import language_id, textkit
 from vitalake.llm.language_id import detect_languages
 
 SYLLABLES = {"en": ("th", "ing", "wh", "ea", "ed"), "de": ("sch", "ung", "ei", "keit", "ü"),
@@ -26,6 +30,15 @@ def test_held_out_texts_and_texts_without_letters(spark):
     assert found[4].lang_pred != "und" and found[None].lang_pred == "de"
 
 
+def test_long_texts_and_many_short_ones_need_little_memory():
+    short = pa.array(["dos palabras"] * 5000 + ["ab " * 1_000_000])
+    tracemalloc.start()
+    tables = [language_id.ngram_shares(data, offsets).sum(axis=1)
+              for _, _, data, offsets in textkit.chunks(short, most_rows=language_id.ROWS)]
+    assert sum(map(len, tables)) == 5001 and tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_without_examples(spark):
     none = documents(spark, [], "doc_id long, text string, lang string")
     assert [tuple(r) for r in detect_languages(documents(spark, [(1, "hola")]), none).collect()] == [(1, "und", 0.0)]

@@ -21,6 +21,8 @@ from vitalake.llm import textkit
 
 BUCKET_BITS = 13
 BUCKETS = 1 << BUCKET_BITS
+# Texts whose counters are held at a time.
+ROWS = 256
 # Texts to learn from, per language.
 TEXTS_PER_LANGUAGE = 300
 UNDETERMINED = "und"
@@ -37,20 +39,23 @@ FAMILY_OF = {language: family for family, members in FAMILIES.items() for langua
 def ngram_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Square roots of the bucket shares of a chunk's texts, one text a row."""
     n_rows = len(offsets) - 1
-    low = textkit.lower_ascii(data).astype(np.uint32)
+    low = textkit.lower_ascii(data)
     # White space of any kind counts as one blank; so do the ends of a text.
     low[textkit.IS_SPACE[data]] = 32
-    rows = np.repeat(np.arange(n_rows, dtype=np.int64) << BUCKET_BITS, np.diff(offsets))
-    after = np.concatenate((low, np.full(2, 32, np.uint32)))
+    rows = np.repeat(np.arange(n_rows, dtype=np.int32) << BUCKET_BITS, np.diff(offsets))
+    after = np.concatenate((low, np.full(2, 32, np.uint8)))
     last = offsets[1:][np.diff(offsets) > 0] - 1
     second, third = after[1:-1].copy(), after[2:].copy()
     second[last] = 32
     third[last] = 32
     third[np.maximum(last - 1, 0)] = 32
     counts = np.zeros(n_rows * BUCKETS, np.int64)
-    for code in (low | (second << np.uint32(8)), low | (second << np.uint32(8)) | (third << np.uint32(16))):
-        bucket = code * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
-        counts += np.bincount(rows + bucket, minlength=len(counts))
+    for at in range(0, len(low), textkit.CHUNK_BYTES):
+        part = slice(at, at + textkit.CHUNK_BYTES)
+        pair = low[part] | (second[part].astype(np.uint32) << np.uint32(8))
+        for code in (pair, pair | (third[part].astype(np.uint32) << np.uint32(16))):
+            bucket = code * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
+            counts += np.bincount(rows[part] + bucket, minlength=len(counts))
     table = counts.reshape(n_rows, BUCKETS).astype(np.float32)
     return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
 
@@ -135,7 +140,7 @@ class Hierarchy:
 
 def _shares_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, data, offsets in textkit.chunks(batch.column(1)):
+        for row, end, data, offsets in textkit.chunks(batch.column(1), most_rows=ROWS):
             table = ngram_shares(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, end - row), pa.array([t.astype("<f2").tobytes() for t in table], pa.binary())],
@@ -163,7 +168,7 @@ def fit(examples: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Hierarch
 def _predict(batches: Iterator[pa.RecordBatch], model: Hierarchy | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, scores = [], []
-        for _, _, data, offsets in textkit.chunks(batch.column(1)):
+        for _, _, data, offsets in textkit.chunks(batch.column(1), most_rows=ROWS):
             known = has_letter(data, offsets)
             found, score = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
             if model is not None and known.any():

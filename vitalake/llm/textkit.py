@@ -41,8 +41,9 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw, at
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a text column into runs of whole rows of about ``limit`` bytes.
+def chunks(column: pa.Array, limit: int = CHUNK_BYTES,
+           most_rows: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Split a text column into runs of whole rows of about ``limit`` bytes and at most ``most_rows`` rows.
 
     Yields first row, end row, the bytes of those rows and their offsets.  A
     longer text is a chunk of its own.
@@ -51,6 +52,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
     row, rows = 0, len(at) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, side="right")) - 1)
+        end = min(end, row + most_rows)
         yield row, end, raw[at[row]:at[end]], at[row:end + 1] - at[row]
         row = end
 
