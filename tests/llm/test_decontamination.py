@@ -1,6 +1,10 @@
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.llm.texts import documents, prose
+from vitalake.llm import decontamination
 from vitalake.llm.decontamination import benchmark_passages
 
 
@@ -41,6 +45,16 @@ def test_repetitions_back_to_back_are_separate_passages(spark):
     assert sorted((r.doc_id, r.start_word) for r in got) == [(1, 30), (1, 70), (1, 110), *((2, 40 * k) for k in range(5))]
 
 
+def test_a_long_text_of_one_item_needs_little_memory():
+    item = prose(5, 60)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([" ".join([item] * 1000)])], names=["id", "text"])
+    tracemalloc.start()
+    found = list(decontamination._search(iter([batch]), decontamination.prepared([(9, item)])))
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+    assert found[0].column(2).to_pylist() == list(range(0, 60_000, 60))
+
+
 def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, prose(1, 30))])
     assert benchmark_passages(one, documents(spark, [], "item_id long, text string")).collect() == []

@@ -11,6 +11,7 @@ Windows without any shingle of any item have similarity zero and are skipped.
 from __future__ import annotations
 
 import bisect
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 MAX_BITS = 23
 BLOCKS = 8
+# Shingles of windows that are fingerprinted at a time.
+WINDOW_SHINGLES = 1 << 18
+# Windows whose similarity to an item is remembered.
+KNOWN_WINDOWS = 4096
 # Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 5_000
 
@@ -113,19 +118,33 @@ def _in_document(words: np.ndarray, hits: dict[int, np.ndarray], sizes: list[Siz
         starts = _windows_with_hits(hits[k], 0, len(words) - width + 1, width, n)
         if not len(starts):
             continue
-        each = (starts[:, None] + np.arange(n)).ravel()
-        prints = bit_majorities(grams[k][each], np.arange(len(starts) + 1) * n)
-        best: dict[int, list[tuple]] = {}
-        for query, item, bits in zip(*(x.tolist() for x in group.tables.pairs(prints))):
-            start = int(starts[query])
-            alike = _similarity(Counter(grams[k][start:start + n].tolist()), group.shingles[item])
-            if alike >= MIN_SIMILARITY:
-                best.setdefault(item, []).append((start, alike, bits))
-        for item, found in best.items():
+        best: dict[int, array] = {}
+        known: dict[tuple[int, bytes], float] = {}
+        step = max(1, WINDOW_SHINGLES // n)
+        for at in range(0, len(starts), step):
+            some = starts[at:at + step]
+            each = (some[:, None] + np.arange(n)).ravel()
+            prints = bit_majorities(grams[k][each], np.arange(len(some) + 1) * n)
+            for query, item, bits in zip(*(x.tolist() for x in group.tables.pairs(prints))):
+                start = int(some[query])
+                window = grams[k][start:start + n]
+                # A text that repeats itself has the same few windows over and over.
+                key = item, window.tobytes()
+                if key not in known:
+                    if len(known) >= KNOWN_WINDOWS:
+                        known.clear()
+                    known[key] = _similarity(Counter(window.tolist()), group.shingles[item])
+                alike = known[key]
+                if alike >= MIN_SIMILARITY:
+                    best.setdefault(item, array("d")).extend((start, alike, bits))
+        for item, values in best.items():
+            found = np.frombuffer(values).reshape(-1, 3)
+            order = np.lexsort((found[:, 0], found[:, 2], -found[:, 1]))
             # The most similar window stands for those that overlap it.  Around the
             # seam of two repetitions others match too, and overlap one of them.
             taken: list[int] = []
-            for start, alike, bits in sorted(found, key=lambda x: (-x[1], x[2], x[0])):
+            for row in order:
+                start, alike, bits = int(found[row, 0]), float(found[row, 1]), int(found[row, 2])
                 at = bisect.bisect_left(taken, start)
                 if all(abs(start - other) >= width for other in taken[max(0, at - 1):at + 1]):
                     taken.insert(at, start)
