@@ -115,7 +115,7 @@ def fit(examples: DataFrame) -> Model:
     """Fit on ``label`` (0 or 1), ``calibrate`` (boolean) and ``STATISTICS``.
 
     With labels of one kind only, or none, every score is their share (0.5 if
-    there are none).
+    there are none).  Without labels to calibrate by, the ridge value is the score.
     """
     train = examples.where("not calibrate")
     moments = train.agg(*[f(c) for c in STATISTICS for f in (F.avg, F.stddev_pop)]).first()
@@ -146,6 +146,10 @@ def fit(examples: DataFrame) -> Model:
         fitted = monotone(model.raw, curve["share"].to_numpy(), curve["n"].to_numpy())
         # The ridge value keeps documents in order where the curve is flat.
         model.calibrated = 0.999 * fitted + 0.001 * np.clip(model.raw, 0, 1)
+    elif rows:
+        share = total[n - 2, n - 1] / rows
+        model.raw = np.array([0.0, 1.0])
+        model.calibrated = model.raw if 0 < share < 1 else np.full(2, share)
     return model
 
 
