@@ -7,7 +7,7 @@ is stored before the next one reads it.  All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm import decontamination, jobs, near_duplicates, packing, quality_rules, repeated_bytes
@@ -30,6 +30,16 @@ def _restored(carried: DataFrame, docs: DataFrame) -> DataFrame:
     return carried.select(*[value.alias(name) for name, value in columns.items()])
 
 
+def _row_key() -> Column:
+    """One value for equal pairs of id and text."""
+    return F.xxhash64("doc_id", F.isnull("text"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` but for the rows with one of ``keys``."""
+    return docs.join(keys, _row_key() == keys["row_key"], "left_anti")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     judged = quality_rules.judge_quality(_carried(docs), jobs.trusted_documents(spark, sf_dir), keep_text=True)
@@ -39,12 +49,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    A row without an id is not dropped.  Rows that repeat both id and text are
-    one document.
+    Rows are told apart by id and text, so a copy does not take other texts of
+    its id with it.  A row without an id is not dropped.  Rows that repeat both
+    id and text are one document.
     """
-    groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), SHINGLE_WORDS, MAX_BITS)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("doc_id", _row_key().alias("row_key")).alias("row"), "text").where("doc_id is not null")
+    groups = near_duplicates.near_duplicate_groups(rows, SHINGLE_WORDS, MAX_BITS, id_col="row")
+    copies = groups.where("row.row_key <> component_id.row_key").select("row.row_key")
+    left = _without(docs, copies)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
@@ -61,10 +73,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat an item of ``benchmark``."""
+    """Drop documents that repeat an item of ``benchmark``; rows are told apart by id and text."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.benchmark_passages(docs.select("doc_id", "text"), items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.benchmark_passages(docs.select(_row_key().alias("row_key"), "text"), items, id_col="row_key")
+    return _without(docs, leaks.select("row_key").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,12 +93,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed sequences."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the packed sequences.
+
+    The result of each stage is written to ``output_dir``, by default a new
+    folder on shared storage, in a subfolder with the stage's number from 0.
+    ``sequence_texts`` reads the packed texts from there.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_output_dir(spark, "corpus")
+    folder = output_dir or new_output_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{k}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def sequence_texts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The packed sequences that ``run`` wrote, with the text of every piece."""
+    last = len(STAGES) - 1
+    return packing.piece_texts(spark.read.parquet(f"{output_dir}/{last}"), spark.read.parquet(f"{output_dir}/{last - 1}"))
