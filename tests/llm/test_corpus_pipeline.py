@@ -34,6 +34,23 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert seen[3] == seen[1] - {45} and seen[4] == seen[3]
 
 
+def test_rows_are_told_apart_and_the_result_is_readable(spark, tmp_path):
+    item = prose(70, 30)
+    rows = [(1, prose(1, 9000)), (2, prose(2, 200)), (3, prose(2, 200)), (3, prose(3, 200)), (None, prose(4, 90) + " " + item),
+            (None, prose(5, 200)), (6, prose(6, 90) + " " + item), (6, prose(7, 200))]
+    folder = str(tmp_path)
+    spark.createDataFrame([(k, t, "es", "s", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long"
+                          ).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    pieces = {}
+    for r in corpus_pipeline.sequence_texts(spark, f"{folder}/out").collect():
+        pieces.setdefault((r.doc_id, r.digest), {})[r.piece] = r.text
+    texts = {(key[0], "".join(parts[k] for k in sorted(parts))) for key, parts in pieces.items()}
+    assert texts == {rows[k] for k in (0, 1, 3, 5, 7)} and packed.count() > len(texts)
+
+
 def test_no_documents(spark, tmp_path):
     folder = str(tmp_path)
     for name, kind in (("documents", COLUMNS), ("benchmark", "item_id long, text string"), ("labels", "doc_id long, quality int")):
