@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 
 from vitalake.llm import textkit
 
-# Sets on the two sides of a block of comparisons, and matches counted at a time.
-ASKERS, ASKED, MATCHES = 256, 4096, 1 << 22
+# Sets on the two sides of a block of comparisons.
+ASKERS, ASKED = 256, 4096
 # Hash functions, of which BAND in a row make up a band; bits kept of each minimum.
 MINIMA, BAND, BITS = 128, 4, 2
+# By how much an estimate of the similarity may fall short: over six standard deviations.
+ESTIMATE_SLACK = 0.24
 SIGNATURE = "n_shingles bigint, node bigint, bands array<bigint>, bits array<bigint>"
 # Multipliers and offsets of the hash functions, from one fixed seed.
 _PICK = np.random.default_rng(20240613)
@@ -107,34 +109,68 @@ def set_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 names=["node", "shingles"])
 
 
-def _members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Node, group, shingles and first shingle of every set."""
+def _rows(table: pa.Table, column: str) -> np.ndarray:
+    """A column of lists of one length, as rows."""
+    return textkit.as_array(table.column(column)).flatten().to_numpy().reshape(len(table), -1)
+
+
+def _to_compare(asking: pa.Table, asked: pa.Table, percent: int) -> np.ndarray:
+    """Which pairs of a block need a look at their full sets; askers by asked.
+
+    Sets of one group need none, nor do those whose sizes or packed bits are too
+    far apart.  Two sets may share several bands and may ask each other; they
+    are compared in the first band only, and once.
+    """
+    node, root = ([t.column(c).to_numpy() for t in (asking, asked)] for c in ("node", "root"))
+    outside = asked.column("outside").to_numpy()
+    size = [pc.list_value_length(textkit.as_array(t.column("shingles"))).to_numpy().astype(np.int64)[:, None] for t in (asking, asked)]
+    wanted = (root[0][:, None] != root[1]) & (~outside | (node[0][:, None] < node[1]))
+    wanted &= 100 * np.minimum(size[0], size[1].T) >= percent * np.maximum(size[0], size[1].T)
+
+    bands = [_rows(t, "bands") for t in (asking, asked)]
+    for k in range(int(np.argmax(bands[0][0] == asking.column("band")[0].as_py()))):
+        wanted &= bands[0][:, None, k] != bands[1][:, k]
+
+    bits, words = [_rows(t, "bits") for t in (asking, asked)], MINIMA // 64
+    differ = np.zeros(wanted.shape, np.int16)
+    for k in range(words):
+        differ += np.bitwise_count(((bits[0][:, None, k] ^ bits[1][:, k])
+                                    | (bits[0][:, None, k + words] ^ bits[1][:, k + words])).view(np.uint64))
+    # Minima that differ still agree in their low bits by chance.
+    most = MINIMA * (1 - 0.5 ** BITS) * (1 - (percent / 100 - ESTIMATE_SLACK))
+    return wanted & (differ <= most)
+
+
+def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets and where each set begins."""
     lists = textkit.as_array(table.column("shingles"))
     first = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
-    return (table.column("node").to_numpy(), table.column("root").to_numpy(),
-            lists.flatten().to_numpy(zero_copy_only=False), first)
+    return lists.flatten().to_numpy(zero_copy_only=False), first
 
 
 def links_in_block(table: pa.Table, percent: int) -> pa.Table:
     """``u``, ``v``: for every set that ``asks``, one similar set of each other group among the rest."""
-    node, root, shingles, first = _members(table.filter(table.column("asks")))
-    owner = np.repeat(np.arange(len(node)), np.diff(first))
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner, size = shingles[order], owner[order], np.diff(first)
-    theirs, groups, found, begin = _members(table.filter(pc.invert(table.column("asks"))))
-    low, high = (np.searchsorted(shingles, found, side) for side in ("left", "right"))
-    matches = np.concatenate(([0], np.cumsum(high - low)))
-    links, at = {}, 0
-    while at < len(theirs):
-        end = max(at + 1, int(np.searchsorted(matches[begin], matches[begin[at]] + MATCHES, side="right")) - 1)
-        part = slice(begin[at], begin[end])
-        n = (high - low)[part]
-        where = np.repeat(low[part] - (matches[part] - matches[begin[at]]), n) + np.arange(n.sum())
-        row = np.repeat(np.repeat(np.arange(end - at), np.diff(begin[at:end + 1])), n)
-        common = np.bincount(row * len(node) + owner[where], minlength=(end - at) * len(node)).reshape(end - at, -1)
-        union = np.diff(begin[at:end + 1])[:, None] + size - common
-        for x, y in zip(*np.nonzero((100 * common >= percent * union) & (groups[at:end, None] != root))):
-            links.setdefault((int(y), int(groups[at + x])), int(theirs[at + x]))
-        at = end
-    return pa.table({"u": pa.array([int(node[y]) for y, _ in links], pa.int64()),
-                     "v": pa.array(list(links.values()), pa.int64())})
+    asking, asked = table.filter(table.column("asks")), table.filter(pc.invert(table.column("asks")))
+    u, v = [], []
+    if len(asking) and len(asked):
+        wanted = _to_compare(asking, asked, percent)
+        rows, columns = wanted.any(axis=1), wanted.any(axis=0)
+        asking, asked, wanted = asking.filter(pa.array(rows)), asked.filter(pa.array(columns)), wanted[rows][:, columns]
+    if len(asking) and len(asked):
+        (own, first), (theirs, begin) = _sets(asking), _sets(asked)
+        names, theirs = np.unique(theirs, return_inverse=True)
+        at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+        known, held = names[at] == own, np.zeros(len(names), np.uint8)
+        groups, nodes = asked.column("root").to_numpy(), asked.column("node").to_numpy()
+        for row, node in enumerate(asking.column("node").to_pylist()):
+            part = slice(first[row], first[row + 1])
+            mine = at[part][known[part]]
+            held[mine] = 1
+            common = np.add.reduceat(held[theirs], begin[:-1], dtype=np.int64)
+            held[mine] = 0
+            union = np.diff(begin) + first[row + 1] - first[row] - common
+            alike = np.flatnonzero(wanted[row] & (100 * common >= percent * union))
+            found = nodes[alike[np.unique(groups[alike], return_index=True)[1]]].tolist()
+            u += [node] * len(found)
+            v += found
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})

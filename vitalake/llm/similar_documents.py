@@ -20,8 +20,6 @@ from vitalake.llm import minhash
 from vitalake.llm.components import connected_components
 from vitalake.llm.storage import saved
 
-# By how much an estimate may fall short: over six standard deviations.
-ESTIMATE_SLACK = 0.24
 BROADCAST_ROWS = 500_000
 
 
@@ -41,7 +39,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets can be similar: by what they have in common at most, and by estimate."""
     common = F.least(*[F.col(f"{x}.n_shingles") - F.col(f"{x}.own") for x in (a, b)])
     union = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - common
-    return (100 * common >= percent * union) & (_estimate(a, b) >= percent / 100 - ESTIMATE_SLACK)
+    return (100 * common >= percent * union) & (_estimate(a, b) >= percent / 100 - minhash.ESTIMATE_SLACK)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -62,7 +60,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(pairs.where(100 * common >= percent * union).select("u", "v"))
 
 
-def _links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_across(apart: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Links between different groups of one band.
 
     ``apart`` has every member of such a band.  Those outside the band's
@@ -75,13 +73,14 @@ def _links_across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def every(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), n - 1))
 
-    columns = ["band", "node", "root"]
-    first = (apart.where("root <> main").select(*columns, F.lit(True).alias("asks"), asked.alias("n"),
+    apart = apart.withColumn("outside", F.col("root") != F.col("main"))
+    columns = ["band", "node", "root", "outside"]
+    first = (apart.where("outside").select(*columns, F.lit(True).alias("asks"), asked.alias("n"),
                                                 (own % askers).cast("int").alias("asker"))
              .select(*columns, "asks", "asker", every(F.col("n")).alias("asked")))
     second = (apart.select(*columns, F.lit(False).alias("asks"), askers.alias("n"), (own % asked).cast("int").alias("asked"))
               .select(*columns, "asks", every(F.col("n")).alias("asker"), "asked"))
-    blocks = first.unionByName(second).join(sets, "node")
+    blocks = first.unionByName(second).join(sets, "node").join(signatures, "node")
     return saved(blocks.groupBy("band", "asker", "asked").applyInArrow(
         lambda table: minhash.links_in_block(table, percent), "u bigint, v bigint").distinct())
 
@@ -117,7 +116,7 @@ def _links(distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                .where("size > top.n")
                .select("band", F.col("top.root").alias("main"), (F.col("size") - F.col("top.n")).alias("rest"), "size"))
     apart = grouped.join(largest, "band").select("band", F.col("a.node").alias("node"), "root", "main", "rest", "size")
-    return near_centre.unionByName(_links_across(apart, sets, percent))
+    return near_centre.unionByName(_links_across(apart, sets, distinct.select("node", "bands", "bits"), percent))
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
