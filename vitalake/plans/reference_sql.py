@@ -455,3 +455,42 @@ SELECT dia AS fecha_proceso,
   CAST(coalesce(sum(n1), 0) AS BIGINT) AS atenciones_cierre, CAST(coalesce(sum(n2), 0) AS BIGINT) AS atenciones_final,
   sum(s1) AS facturado_cierre, sum(s2) AS facturado_final
 FROM pairs GROUP BY dia HAVING grupos > 0"""
+
+VISIT_VERSIONS = f"""
+WITH deliveries AS (
+  SELECT *, CAST(fecha_atencion AS TIMESTAMP) AS visited FROM entregas_atencion
+),
+best_of_moment AS (
+  SELECT * FROM deliveries
+  QUALIFY row_number() OVER (PARTITION BY id_atencion, recibido ORDER BY visited DESC NULLS LAST, id_entrega) = 1
+),
+in_force AS (
+  SELECT * FROM best_of_moment
+  WINDOW received AS (PARTITION BY id_atencion ORDER BY recibido),
+    earlier AS (PARTITION BY id_atencion ORDER BY recibido ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  QUALIFY row_number() OVER received = 1 OR visited > coalesce(max(visited) OVER earlier, '-infinity')
+)
+SELECT id_atencion, id_entrega, recibido AS vigente_desde,
+  lead(recibido) OVER (PARTITION BY id_atencion ORDER BY recibido) AS vigente_hasta, visited AS fecha_atencion,
+  coalesce(try_cast(fecha_proceso AS DATE), CAST(visited AS DATE)) AS fecha_proceso,
+  CASE WHEN NOT isnan(valor_facturado) THEN valor_facturado END AS valor_facturado,
+  coalesce({_strip('upper(estado)')}, 'DESCONOCIDO') AS estado, canal_ingreso
+FROM in_force"""
+
+APP_SESSIONS_30MIN = E + """,
+moments AS (
+  SELECT DISTINCT * REPLACE (try_cast(id_cliente AS BIGINT) AS id_cliente) FROM clean_events
+  WHERE timestamp IS NOT NULL AND try_cast(id_cliente AS BIGINT) IS NOT NULL
+),
+starts AS (
+  SELECT *, coalesce(timestamp > lag(timestamp) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM moments WINDOW w AS (PARTITION BY id_cliente ORDER BY timestamp)
+),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY id_cliente ORDER BY timestamp RANGE UNBOUNDED PRECEDING) AS n FROM starts
+)
+SELECT id_cliente, min(timestamp) AS inicio, max(timestamp) AS fin, count(*) AS eventos,
+  count(*) FILTER (WHERE tipo_evento = 'ERROR') AS errores, count(*) FILTER (WHERE tipo_evento = 'COMPRA') AS compras,
+  coalesce(max(timestamp) FILTER (WHERE tipo_evento = 'ERROR')
+    > coalesce(max(timestamp) FILTER (WHERE tipo_evento = 'COMPRA'), '-infinity'), false) AS interrumpida
+FROM numbered GROUP BY id_cliente, n"""

@@ -1,7 +1,7 @@
 """Reporting queries as jobs over a folder of raw tables.
 
 Each function cleans what it needs on the fly (see ``LazyInputs``) and
-returns the report; none writes anything.
+returns the report; only ``client_identities`` writes intermediate tables.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.text import canonical_city, repair_latin1_mojibake
-from vitalake.operators import analytics, follow_up
+from vitalake.operators import analytics, follow_up, identities
+from vitalake.operators.app_sessions import app_sessions as sessions_of
 from vitalake.operators.city_names import spelling_proposals
-from vitalake.plans.layout import LazyInputs, utc_now
+from vitalake.plans.layout import LazyInputs, prepare, utc_now
 from pyspark.sql import functions as F
 
 
@@ -138,6 +139,11 @@ def error_next_channel(spark: SparkSession, source_dir: str, days: int = 7) -> D
     return follow_up.error_next_channel(lazy.events(), lazy.visits(), days)
 
 
+def app_sessions(spark: SparkSession, source_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Sessions of app use, and which of them an error cut short."""
+    return sessions_of(LazyInputs(spark, source_dir).events(), gap)
+
+
 def repair_city_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repair city names decoded with the wrong character set, then canonicalise them."""
     raw = LazyInputs(spark, source_dir).raw_clients()
@@ -157,6 +163,12 @@ def city_spelling(spark: SparkSession, source_dir: str, share: float = 0.01) ->
     return spelling_proposals(cleaned_cities(spark, source_dir), share)
 
 
+def client_identities(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The client register with a person for every row, even where client ids differ."""
+    out = prepare(spark, "client_identities", out_dir)
+    return identities.client_identities(LazyInputs(spark, source_dir).raw_clients(), out.scratch("personas"))
+
+
 def approx_distinct_clients_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_distinct_clients_daily(LazyInputs(spark, source_dir).staging())
 
