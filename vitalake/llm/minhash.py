@@ -123,7 +123,7 @@ def _to_compare(asking: pa.Table, asked: pa.Table, percent: int) -> np.ndarray:
     """
     node, root = ([t.column(c).to_numpy() for t in (asking, asked)] for c in ("node", "root"))
     outside = asked.column("outside").to_numpy()
-    size = [pc.list_value_length(textkit.as_array(t.column("shingles"))).to_numpy().astype(np.int64)[:, None] for t in (asking, asked)]
+    size = [t.column("n_shingles").to_numpy().astype(np.int64)[:, None] for t in (asking, asked)]
     wanted = (root[0][:, None] != root[1]) & (~outside | (node[0][:, None] < node[1]))
     wanted &= 100 * np.minimum(size[0], size[1].T) >= percent * np.maximum(size[0], size[1].T)
 
@@ -148,6 +148,15 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), first
 
 
+def rows_to_compare(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of a block that are in a pair whose full sets must be looked at."""
+    asking, asked = table.filter(table.column("asks")), table.filter(pc.invert(table.column("asks")))
+    if not len(asking) or not len(asked):
+        return table.slice(0, 0)
+    wanted = _to_compare(asking, asked, percent)
+    return pa.concat_tables([asking.filter(pa.array(wanted.any(axis=1))), asked.filter(pa.array(wanted.any(axis=0)))])
+
+
 def links_in_block(table: pa.Table, percent: int) -> pa.Table:
     """``u``, ``v``: for every set that ``asks``, one similar set of each other group among the rest."""
     asking, asked = table.filter(table.column("asks")), table.filter(pc.invert(table.column("asks")))

@@ -21,6 +21,7 @@ from vitalake.llm.components import connected_components
 from vitalake.llm.storage import saved
 
 BROADCAST_ROWS = 500_000
+BLOCK = ("band", "asker", "asked")
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -80,8 +81,12 @@ def _links_across(apart: DataFrame, sets: DataFrame, signatures: DataFrame, perc
              .select(*columns, "asks", "asker", every(F.col("n")).alias("asked")))
     second = (apart.select(*columns, F.lit(False).alias("asks"), askers.alias("n"), (own % asked).cast("int").alias("asked"))
               .select(*columns, "asks", every(F.col("n")).alias("asker"), "asked"))
-    blocks = first.unionByName(second).join(sets, "node").join(signatures, "node")
-    return saved(blocks.groupBy("band", "asker", "asked").applyInArrow(
+    blocks = first.unionByName(second).join(signatures, "node")
+    # Most bands repeat pairs of an earlier one.  Sets are sent only to blocks that still need them.
+    kinds = {f.name: f.dataType.simpleString() for f in blocks.schema}
+    needed = blocks.groupBy(*BLOCK).applyInArrow(
+        lambda table: minhash.rows_to_compare(table, percent), ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    return saved(needed.join(sets, "node").groupBy(*BLOCK).applyInArrow(
         lambda table: minhash.links_in_block(table, percent), "u bigint, v bigint").distinct())
 
 
@@ -116,7 +121,7 @@ def _links(distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                .where("size > top.n")
                .select("band", F.col("top.root").alias("main"), (F.col("size") - F.col("top.n")).alias("rest"), "size"))
     apart = grouped.join(largest, "band").select("band", F.col("a.node").alias("node"), "root", "main", "rest", "size")
-    return near_centre.unionByName(_links_across(apart, sets, distinct.select("node", "bands", "bits"), percent))
+    return near_centre.unionByName(_links_across(apart, sets, distinct.select("node", "n_shingles", "bands", "bits"), percent))
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
