@@ -55,3 +55,18 @@ def test_markdown_folder_below_a_folder_with_a_similar_name(spark, tmp_path):
     files = markdown.read_markdown_folder(spark, str(folder))
     assert sorted(r.ruta for r in files.collect()) == ["faq.md", "notes.txt", "old/faq.md"]
     assert [tuple(r) for r in markdown.scan_markdown(files).collect()] == [("faq.md", "# Horario\n")]
+
+
+def test_numbers_are_read_without_going_back_to_the_file(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.json.enableExactStringParsing"
+    before, during, store = spark.conf.get(setting), [], import_jobs._store
+
+    def noted(export, path):
+        during.append(spark.conf.get(setting))
+        return store(export, path)
+
+    monkeypatch.setattr(import_jobs, "_store", noted)
+    (tmp_path / "a.json").write_text('[{"id_cliente": 123456789012345678901234567890}]')  # an id made up for the test
+    got = import_jobs.import_events(spark, str(tmp_path / "a.json"), str(tmp_path / "out"))
+    assert [r.id_cliente for r in got.collect()] == ["123456789012345678901234567890"]
+    assert during == ["false"] and spark.conf.get(setting) == before

@@ -66,4 +66,11 @@ def import_visits(spark: SparkSession, visits_csv: str, clients_csv: str, out_di
 def import_events(spark: SparkSession, events_json: str, out_dir: str | None = None) -> DataFrame:
     """Import app events; returns the raw events."""
     root = prepare(spark, "import_events", out_dir).root
-    return _store(read_event_export(spark, events_json), table_path(root, "eventos_app"))
+    # Otherwise Spark goes back to the file for every number that is read as text.
+    setting = "spark.sql.json.enableExactStringParsing"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return _store(read_event_export(spark, events_json), table_path(root, "eventos_app"))
+    finally:
+        spark.conf.set(setting, before)
