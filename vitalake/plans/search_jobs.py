@@ -28,21 +28,32 @@ def learned_encoder(spark: SparkSession, source_dir: str, out_dir: str | None =
     return WordVectorEncoder(word_vectors.for_search(train_word_vectors(spark, source_dir, out_dir, dim)))
 
 
-def hybrid_search(spark: SparkSession, source_dir: str, k: int = retrieval_jobs.ANSWER_K) -> DataFrame:
-    """The ``k`` best chunks of every question, by its words and by its word vectors together."""
-    chunks = retrieval_jobs.keyed_chunks(retrieval_jobs.markdown_chunks(spark, source_dir))
-    questions = retrieval_jobs.read_questions(spark, source_dir)
-    by_words = lexical_search.ranked_by_words(questions, chunks, k)
+def hybrid_search(spark: SparkSession, source_dir: str, k: int = retrieval_jobs.ANSWER_K, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` best chunks of every question, by its words and by its word vectors together.
+
+    Questions with the same words are searched once.
+    """
+    out = prepare(spark, "hybrid_search", out_dir)
     encoder = retrieval_jobs.stored_encoder(spark, source_dir)
-    by_meaning = knn_join(encoder.encode(questions, "pregunta", "qvec").select(F.col("id_pregunta").alias("qid"), "qvec"),
-                          encoder.encode(chunks, "texto", "cvec").select(F.col("chunk_id").alias("cid"), "cvec"),
+    chunks = retrieval_jobs.keyed_chunks(retrieval_jobs.markdown_chunks(spark, source_dir))
+    (encoder.encode(chunks.withColumn("palabras", text_words("texto")), "texto", "cvec").drop("texto")
+     .write.mode("overwrite").parquet(out.scratch("trozos")))
+    chunks = spark.read.parquet(out.scratch("trozos"))
+    questions = retrieval_jobs.read_questions(spark, source_dir).withColumn("palabras", F.array_sort(text_words("pregunta")))
+    one = questions.groupBy("palabras").agg(F.min("id_pregunta").alias("id_pregunta"), F.min_by("pregunta", "id_pregunta").alias("pregunta"))
+    encoder.encode(one, "pregunta", "qvec").write.mode("overwrite").parquet(out.scratch("preguntas"))
+    one = spark.read.parquet(out.scratch("preguntas"))
+    words, mean = chunks.select("chunk_id", "palabras"), lexical_search.mean_words(chunks)
+    lexical_search.weighted_words(one, words).write.mode("overwrite").parquet(out.scratch("buscadas"))
+    asked = spark.read.parquet(out.scratch("buscadas"))
+    by_words = lexical_search.ranked_by_words(asked, words, k, mean)
+    by_meaning = knn_join(one.select(F.col("id_pregunta").alias("qid"), "qvec"), chunks.select(F.col("chunk_id").alias("cid"), "cvec"),
                           k, decimals=retrieval_jobs.DISTANCE_DECIMALS)
     fused = lexical_search.fused_ranks(by_words, by_meaning.select(
         F.col("qid").alias("id_pregunta"), F.col("cid").alias("chunk_id"), F.col("rank").alias("puesto")), k)
-    scores = lexical_search.word_scores(questions, chunks, fused.select("id_pregunta", "chunk_id"))
-    return (fused.join(scores, ["id_pregunta", "chunk_id"], "left")
-            .join(chunks.select("chunk_id", "archivo", "chunk_no"), "chunk_id")
-            .select("id_pregunta", "rango", "archivo", "chunk_no", F.coalesce("lexico", F.lit(0.0)).alias("lexico"), "puntaje"))
+    found = lexical_search.word_scores(fused, asked, chunks.drop("cvec"), mean).withColumnRenamed("id_pregunta", "_one")
+    same = questions.select("id_pregunta", "palabras").join(one.select("palabras", F.col("id_pregunta").alias("_one")), "palabras")
+    return same.join(found, "_one").select("id_pregunta", "rango", "archivo", "chunk_no", "lexico", "puntaje")
 
 
 def topic_coverage(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
