@@ -1,5 +1,7 @@
 """Periods of visit versions: equal to plain SQL whatever the order and size of batches."""
 
+import random
+from datetime import datetime, timedelta
 from itertools import permutations
 
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
@@ -7,7 +9,7 @@ from tests.conftest import sf_dir
 from tests.test_streaming import split_table
 from vitalake.functions.worker import versions_in_force
 from vitalake.plans import reference_sql as R
-from vitalake.streaming.visit_history import stream_visit_history
+from vitalake.streaming.visit_history import DELIVERY, stream_visit_history, visit_history
 
 SF = sf_dir("sf0.01")
 
@@ -30,3 +32,17 @@ def test_versions_in_force_in_any_order_of_arrival():
         for delivery in order:
             kept = versions_in_force([*kept, delivery])
         assert kept == [("1", 5, ""), ("2", 2, "c"), ("5", 6, "d")]
+
+
+def test_history_of_many_deliveries_by_the_rule_for_one_visit(spark):
+    # Made-up deliveries with equal times, null times and several received together.
+    start, pick = datetime(2025, 1, 1), random.Random(3)
+    rows = [(n % 40, n, start + timedelta(hours=pick.randrange(6)), pick.choice([None, *[start + timedelta(days=d) for d in range(4)]]),
+             None, 1.0, "OK", "APP") for n in range(400)]
+    found = {}
+    for r in visit_history(spark.createDataFrame(rows, DELIVERY)).collect():
+        found.setdefault(r.id_atencion, []).append((r.vigente_desde, r.id_entrega, r.vigente_hasta))
+    for visit in range(40):
+        kept = versions_in_force([(r[2], r[1], r[3] or datetime.min) for r in rows if r[0] == visit])
+        ends = [v[0] for v in kept[1:]] + [None]
+        assert sorted(found[visit]) == [(v[0], v[1], end) for v, end in zip(kept, ends)]

@@ -1,49 +1,48 @@
 """Every version of each visit and the time it was in force.
 
-Deliveries stream in, possibly out of order.  Spark's keyed state holds the
-versions of each visit that were current at some moment; a batch touches only
-the visits it brings.  What changes is appended to a log with the number of the
-change, so the newest entry of a delivery tells its period.
+Deliveries stream in, possibly out of order, and are appended, cleaned, to a
+stored log.  Which of them were current, and until when, follows from a visit's
+deliveries in the order of their arrival, so batches of any size give the same
+history, and a visit with many deliveries is sorted like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vitalake.functions import worker
 from vitalake.operators import cleaning
 from vitalake.plans.layout import Sources, prepare
 from vitalake.streaming.sources import read_delivery_stream
 
-STATE = "cambio bigint, recibido array<string>, id_entrega array<bigint>, visita array<string>, version array<string>"
-CHANGE = "id_entrega bigint, cambio bigint, vigente boolean, vigente_hasta string, version string"
-VERSION = ("id_atencion bigint, vigente_desde string, fecha_atencion string, fecha_proceso string, "
-           "valor_facturado double, estado string, canal_ingreso string")
+DELIVERY = ("id_atencion bigint, id_entrega bigint, vigente_desde timestamp_ntz, fecha_atencion timestamp_ntz, "
+            "fecha_proceso date, valor_facturado double, estado string, canal_ingreso string")
 
 
 def _deliveries(raw: DataFrame) -> DataFrame:
-    """Times of each delivery as text that sorts by time, next to its cleaned values packed as one text."""
+    """Deliveries with cleaned values."""
     visited = cleaning.parse_timestamp_strict(F.col("fecha_atencion"), "fecha_atencion")
     day = F.coalesce(F.col("fecha_proceso").try_cast("date"), F.to_date(visited))
-    received = F.col("recibido").cast("string")
-    version = F.struct(
-        "id_atencion", received.alias("vigente_desde"), visited.cast("string").alias("fecha_atencion"),
-        day.cast("string").alias("fecha_proceso"), cleaning.nan_to_null(F.col("valor_facturado")).alias("valor_facturado"),
-        cleaning.normalize_status(F.col("estado")).alias("estado"), "canal_ingreso")
-    return raw.select("id_atencion", "id_entrega", received.alias("recibido"),
-                      F.coalesce(visited.cast("string"), F.lit("")).alias("visita"), F.to_json(version).alias("version"))
+    return raw.select("id_atencion", "id_entrega", F.col("recibido").alias("vigente_desde"), visited.alias("fecha_atencion"),
+                      day.alias("fecha_proceso"), cleaning.nan_to_null(F.col("valor_facturado")).alias("valor_facturado"),
+                      cleaning.normalize_status(F.col("estado")).alias("estado"), "canal_ingreso")
 
 
-def visit_history(log: DataFrame) -> DataFrame:
-    """One row per delivery that was current at some moment, from the log of changes."""
-    newest = log.groupBy("id_entrega").agg(F.max_by(F.struct("vigente", "vigente_hasta", "version"), "cambio").alias("c"))
-    v = F.from_json("c.version", VERSION)
-    return newest.where("c.vigente").withColumn("v", v).select(
-        "v.id_atencion", "id_entrega", F.col("v.vigente_desde").cast("timestamp_ntz").alias("vigente_desde"),
-        F.col("c.vigente_hasta").cast("timestamp_ntz").alias("vigente_hasta"), F.col("v.fecha_atencion").cast("timestamp_ntz").alias("fecha_atencion"),
-        F.col("v.fecha_proceso").cast("date").alias("fecha_proceso"), "v.valor_facturado", "v.estado", "v.canal_ingreso")
+def visit_history(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery that was current at some moment, with its period.
+
+    A delivery becomes current if its visit time is later than all that were
+    received before; a null time is earlier than any other.  Of deliveries
+    received together only the latest counts, on equal times the smaller id.
+    """
+    arrival = (Window.partitionBy("id_atencion")
+               .orderBy("vigente_desde", F.desc_nulls_last("fecha_atencion"), "id_entrega"))
+    before = F.max("fecha_atencion").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    current = ((F.row_number().over(arrival) == 1) | (F.col("fecha_atencion") > before)
+               | (before.isNull() & F.col("fecha_atencion").isNotNull()))
+    versions = deliveries.withColumn("_vigente", current).where("_vigente")
+    return versions.select("id_atencion", "id_entrega", "vigente_desde", F.lead("vigente_desde").over(arrival).alias("vigente_hasta"),
+                           "fecha_atencion", "fecha_proceso", "valor_facturado", "estado", "canal_ingreso")
 
 
 def stream_visit_history(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -55,11 +54,9 @@ def stream_visit_history(spark: SparkSession, source_dir: str, out_dir: str | No
     checkpoint in ``out_dir``.
     """
     out = prepare(spark, "stream_visit_history", out_dir)
-    log = out.scratch("historia_atenciones")
+    log = out.scratch("entregas_limpias")
     deliveries = _deliveries(read_delivery_stream(spark, Sources(source_dir).path("entregas_atencion"), max_files))
-    changes = deliveries.groupBy("id_atencion").applyInPandasWithState(
-        worker.update_history, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
-    (changes.writeStream.format("parquet").outputMode("append")
-     .option("checkpointLocation", out.scratch("checkpoints/historia"))
+    (deliveries.writeStream.format("parquet").outputMode("append")
+     .option("checkpointLocation", out.scratch("checkpoints/entregas_limpias"))
      .trigger(availableNow=True).start(log).awaitTermination())
-    return visit_history(spark.read.schema(CHANGE).parquet(log))
+    return visit_history(spark.read.schema(DELIVERY).parquet(log))
