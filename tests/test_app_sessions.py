@@ -45,3 +45,10 @@ def test_purchases_after_errors_repeats_and_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_no_events_no_sessions(spark, rows):
     assert sessions(spark, rows) == []
+
+
+def test_events_are_dealt_out_before_equal_ones_are_dropped(spark):
+    events = spark.createDataFrame([], "id_cliente string, timestamp timestamp_ntz, tipo_evento string")
+    plan = app_sessions(events, dt.timedelta(minutes=30))._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert "Exchange" in steps[-1], plan

@@ -32,14 +32,16 @@ def app_sessions(events: DataFrame, gap: dt.timedelta) -> DataFrame:
     Sessions are first built within each client's day.  Only a day's first and
     last one can go on in another day, so no task sees all events of a client.
     """
+    # Dealt by client and day once, every later step within a day finds its rows together, and no
+    # task gathers the different events of a whole file part before they are dealt out.
     moments = (events.where(F.col("timestamp").isNotNull())
                .withColumn("id_cliente", F.col("id_cliente").try_cast("bigint")).where("id_cliente is not null")
-               .distinct())
+               .withColumn("_dia", F.to_date("timestamp")).repartition("id_cliente", "_dia").distinct())
     error, purchase = F.col("tipo_evento") == "ERROR", F.col("tipo_evento") == "COMPRA"
-    moments = (moments.groupBy("id_cliente", F.col("timestamp").alias("inicio"))
+    moments = (moments.groupBy("id_cliente", "_dia", F.col("timestamp").alias("inicio"))
                .agg(F.count(F.lit(1)).alias("eventos"), F.count_if(error).alias("errores"),
                     F.count_if(purchase).alias("compras"))
-               .select("id_cliente", F.to_date("inicio").alias("_dia"), "inicio", F.col("inicio").alias("fin"), *COUNTS,
+               .select("id_cliente", "_dia", "inicio", F.col("inicio").alias("fin"), *COUNTS,
                        F.when(F.col("errores") > 0, F.col("inicio")).alias("ultimo_error"),
                        F.when(F.col("compras") > 0, F.col("inicio")).alias("ultima_compra")))
     by_day = _joined(moments, ("id_cliente", "_dia"), gap)
