@@ -58,19 +58,21 @@ def latest_per_key(df: DataFrame, key: str, ts: str,
 
 
 def annotate_visits(raw: DataFrame) -> DataFrame:
-    """Deduplicate raw visits, then normalise them.
+    """Deduplicate raw visits and normalise what is left, so removed rows add
+    nothing to the other counters.
 
-    Deduplication runs before any normalisation, so removed rows add nothing
-    to the other counters.  Returns the cleaned visit columns (every raw
+    Only the JSON detail is read before: the shuffle then carries its two
+    fields instead of the text, and a filter on them can't repeat the parsing.  Returns the cleaned visit columns (every raw
     column except ``json_detalle``, then ``diagnostico`` and ``medico``) plus
     ``_documento_raw``, ``json_detalle``, ``_detail_status`` and file order.
     """
     df = raw.withColumn("fecha_atencion",
                         parse_timestamp_strict(F.col("fecha_atencion"), "fecha_atencion"))
-    df = latest_per_key(df, "id_atencion", "fecha_atencion")
     df = df.withColumn("_detail", wrap_detail(F.col("json_detalle")))
     df = df.withColumn("_kinds", detail_kinds(F.col("_detail")))
     df = df.withColumn("_detail_status", detail_status(F.col("json_detalle"), F.col("_kinds")))
+    fields = {name: detail_field(F.col("_detail"), F.col("_detail_status"), name) for name in ("diagnostico", "medico")}
+    df = latest_per_key(df.withColumns(fields).drop("_detail", "_kinds"), "id_atencion", "fecha_atencion")
     passthrough = [c for c in raw.columns if c not in ("json_detalle",) and not c.startswith("_")]
     cleaned = {
         "documento_cliente": digits_only(F.col("documento_cliente")),
@@ -80,8 +82,8 @@ def annotate_visits(raw: DataFrame) -> DataFrame:
     cols = [cleaned[c].alias(c) if c in cleaned else F.col(c) for c in passthrough]
     return df.select(
         *cols,
-        detail_field(F.col("_detail"), F.col("_detail_status"), "diagnostico").alias("diagnostico"),
-        detail_field(F.col("_detail"), F.col("_detail_status"), "medico").alias("medico"),
+        "diagnostico",
+        "medico",
         F.col("documento_cliente").alias("_documento_raw"),
         F.col("json_detalle"),
         F.col("_detail_status"),
