@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import sf_dir
+from vitalake.operators import word_vectors
 from vitalake.operators.mentions import term_mentions
 from vitalake.plans import retrieval_jobs as rj
 from vitalake.plans import search_jobs
@@ -139,3 +140,21 @@ def test_overlapping_terms(spark):
     terms = spark.createDataFrame([("ana",), ("a",), ("nan",), ("ananas",), ("",), (None,), ("ana",)], "termino string")
     got = {(r.archivo, r.chunk_no, r.termino, r.menciones) for r in term_mentions(chunks, terms).collect()}
     assert got == {("a", 1, "ana", 3), ("a", 1, "a", 5), ("a", 1, "nan", 1)}
+
+
+def test_few_products_give_the_leading_directions(monkeypatch):
+    # Made-up texts whose directions are nearly equally strong, which is the slowest case.
+    pick = np.random.default_rng(1)
+    texts = (pick.random((3000, 1000)) < 0.02) * (1 + pick.random((3000, 1000)))
+    texts /= np.linalg.norm(texts, axis=1, keepdims=True)
+    products = []
+
+    def multiplied(rows, basis):
+        products.append(rows.T @ (rows @ basis))
+        return products[-1]
+
+    monkeypatch.setattr(word_vectors, "_multiplied", multiplied)
+    found = word_vectors.leading_directions(texts, 1000, 64)
+    best = np.linalg.eigvalsh(texts.T @ texts)[-64:].sum()
+    assert ((texts @ found) ** 2).sum() >= 0.99 * best
+    assert len(products) <= 12

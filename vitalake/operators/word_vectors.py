@@ -2,7 +2,7 @@
 
 Every text is a row with one number per word: its count times the word's
 weight, scaled to unit length.  The vectors are the leading directions of that
-matrix, found by subspace iteration: tasks multiply their own rows with the
+matrix, found by block Krylov iteration: tasks multiply their own rows with the
 current directions, the products are added up by blocks of words, and only the
 sums (words by dimensions) reach the driver.
 """
@@ -22,6 +22,8 @@ from vitalake.session import ensure_checkpoint_dir
 MAX_WORDS = 200_000
 SPARE_DIRECTIONS = 16
 MAX_PASSES = 30
+# Blocks of directions that the driver keeps before it goes on with the best of them.
+MAX_BLOCKS = 3
 # A pass that adds less than this share of the captured length is the last one.
 ENOUGH = 2e-4
 BLOCK_WORDS = 4096
@@ -60,29 +62,46 @@ def _multiplied(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
 
     def added(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part.as_py()) for part in table.column("suma"))
-        return pa.table({"bloque": table.column("bloque")[:1], "suma": pa.array([total.tobytes()], pa.binary())})
+        # Half the bytes for the driver; single precision is far finer than the last pass needs.
+        return pa.table({"bloque": table.column("bloque")[:1], "suma": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     kind = "bloque int, suma binary"
     result = np.zeros(basis.shape)
     for row in rows.mapInArrow(partial, kind).groupBy("bloque").applyInArrow(added, kind).collect():
-        result[row.bloque:row.bloque + BLOCK_WORDS] = np.frombuffer(row.suma).reshape(-1, width)
+        result[row.bloque:row.bloque + BLOCK_WORDS] = np.frombuffer(row.suma, np.float32).reshape(-1, width)
     return result
 
 
+def _new_directions(product: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what ``product`` has outside of ``space``, as many as there is room for."""
+    fresh = product[:, :len(space) - space.shape[1]]
+    for _ in range(2):  # Rounding leaves a rest of the space the first time.
+        fresh = np.linalg.qr(fresh - space @ (space.T @ fresh))[0]
+    return fresh
+
+
 def leading_directions(rows: DataFrame, n_words: int, dim: int) -> np.ndarray:
-    """Orthonormal columns that keep nearly all squared length that ``dim`` columns can keep."""
+    """Orthonormal columns that keep nearly all squared length that ``dim`` columns can keep.
+
+    Earlier passes stay in the space that is searched, so few passes are needed,
+    and each sends one product to the driver.
+    """
     width = min(n_words, dim + SPARE_DIRECTIONS)
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((n_words, width)))[0]
+    newest = np.linalg.qr(np.random.default_rng(7).standard_normal((n_words, width)))[0]
+    space = products = np.empty((n_words, 0))
     kept = 0.0
     for _ in range(MAX_PASSES):
-        product = _multiplied(rows, basis)
+        product = _multiplied(rows, newest)
+        space, products = np.hstack([space, newest]), np.hstack([products, product])
         # Within the present space, the best directions are those of a small symmetric matrix.
-        sizes, turn = np.linalg.eigh(basis.T @ product)
-        best = np.argsort(-sizes)[:dim]
-        directions, now = basis @ turn[:, best], sizes[best].sum()
-        if now - kept <= ENOUGH * now:
+        sizes, turn = np.linalg.eigh(space.T @ products)
+        best = np.argsort(-sizes)
+        directions, now = space @ turn[:, best[:dim]], sizes[best[:dim]].sum()
+        if now - kept <= ENOUGH * now or space.shape[1] == n_words:
             break
-        kept, basis = now, np.linalg.qr(product)[0]
+        kept, newest = now, _new_directions(product, space)
+        if space.shape[1] >= MAX_BLOCKS * width:
+            space, products = space @ turn[:, best[:width]], products @ turn[:, best[:width]]
     return directions
 
 
