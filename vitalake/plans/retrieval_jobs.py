@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.text import fold_marks
 from vitalake.operators import chunking, retrieval, terms
 from vitalake.operators.encoders import HashingEncoder, WordVectorEncoder
-from vitalake.operators.knn import DEFAULT_BLOCK_ROWS, knn_join, knn_self
+from vitalake.operators.knn import knn_join, knn_self
 from vitalake.plans.layout import Sources, prepare
 from vitalake.session import apply_job_settings
 from vitalake.sources import markdown, tables
@@ -108,7 +108,7 @@ def kb_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def knn_search(spark: SparkSession, source_dir: str, k: int = SEARCH_K,
-               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+               block_rows: int | None = None) -> DataFrame:
     """For every stored vector, its ``k`` closest other vectors."""
     emb = spark.read.parquet(_src(spark, source_dir).path("embeddings"))
     return knn_self(emb, k, block_rows=block_rows)
@@ -178,7 +178,7 @@ def keyed_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def answer(questions: DataFrame, index: DataFrame, vocabulary: DataFrame, bonuses: DataFrame,
-           encoder=None, k: int = ANSWER_K, block_rows: int = DEFAULT_BLOCK_ROWS,
+           encoder=None, k: int = ANSWER_K, block_rows: int | None = None,
            flagged_threshold: float = retrieval.FLAGGED_THRESHOLD,
            plain_threshold: float = retrieval.PLAIN_THRESHOLD) -> DataFrame:
     """One answer row per question: a cited chunk or one of three refusals.
