@@ -59,12 +59,14 @@ def hybrid_search(spark: SparkSession, source_dir: str, k: int = retrieval_jobs.
 def topic_coverage(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per domain term: questions about it, those without an answer, and what the knowledge base says."""
     vocabulary = retrieval_jobs.read_vocabulary(spark, source_dir)
-    answers = retrieval_jobs.answer_questions(spark, source_dir, out_dir, retrieval_jobs.stored_encoder(spark, source_dir))
+    encoder = retrieval_jobs.stored_encoder(spark, source_dir)
+    index = retrieval_jobs.build_kb_index(spark, source_dir, out_dir, encoder)
+    answers = retrieval_jobs.answer_from_index(spark, source_dir, index, encoder)
     asked = (retrieval_jobs.domain_terms(spark, source_dir).join(answers.select("id_pregunta", "archivo"), "id_pregunta")
              .select(F.explode("terminos").alias("termino"), "archivo"))
     asked = asked.groupBy("termino").agg(F.count("*").alias("preguntas"), F.count_if(F.col("archivo").isNull()).alias("sin_cita"))
     topics = vocabulary.where(F.col("lista") == terms.DOMAIN).select("termino")
-    said = term_mentions(retrieval_jobs.markdown_chunks(spark, source_dir), topics).groupBy("termino").agg(
+    said = term_mentions(index, topics).groupBy("termino").agg(
         F.sum("menciones").alias("menciones"), F.count("*").alias("chunks"), F.countDistinct("archivo").alias("archivos"))
     return topics.join(asked, "termino", "left").join(said, "termino", "left").fillna(
         0, ["preguntas", "sin_cita", "menciones", "chunks", "archivos"])
